@@ -15,12 +15,11 @@ from gaugeline.functions.text import metric_normal_form, series_key
 from gaugeline.functions.time import seconds_between, window_end, window_start
 from gaugeline.schemas import READING
 
-_ONE = F.lit(1)
 
 
 def series_keys(valid: DataFrame) -> DataFrame:
     """Distinct series with their ``device-metric`` label and reading count."""
-    return valid.groupBy("deviceId", "metric").agg(F.count(_ONE).alias("readings")).select(
+    return valid.groupBy("deviceId", "metric").agg(F.count("*").alias("readings")).select(
         "deviceId", "metric", series_key().alias("series_key"), "readings"
     )
 
@@ -30,7 +29,7 @@ def series_key_collisions(valid: DataFrame) -> DataFrame:
     per_series = series_keys(valid)
     same_label = Window.partitionBy("series_key")
     return (
-        per_series.withColumn("_pairs", F.count(_ONE).over(same_label))
+        per_series.withColumn("_pairs", F.count("*").over(same_label))
         .where(F.col("_pairs") > 1)
         .select("series_key", "deviceId", "metric", "readings")
     )
@@ -42,12 +41,12 @@ def metric_name_variants(readings: DataFrame) -> DataFrame:
     per_name = (
         readings.where(F.col("metric").isNotNull())
         .groupBy("metric")
-        .agg(F.count(_ONE).alias("readings"))
+        .agg(F.count("*").alias("readings"))
         .withColumn("normalized", metric_normal_form("metric"))
     )
     same_form = Window.partitionBy("normalized")
     return (
-        per_name.withColumn("_names", F.count(_ONE).over(same_form))
+        per_name.withColumn("_names", F.count("*").over(same_form))
         .where(F.col("_names") > 1)
         .select("metric", "normalized", "readings")
     )
@@ -60,10 +59,10 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     and NaN as equal to NaN.
     """
     columns = [f.name for f in READING.fields]
-    copies = readings.groupBy(*columns).agg(F.count(_ONE).alias("_n"))
+    copies = readings.groupBy(*columns).agg(F.count("*").alias("_n"))
     return (
         copies.groupBy("deviceId")
-        .agg(F.sum("_n").alias("rows"), F.count(_ONE).alias("distinct_rows"))
+        .agg(F.sum("_n").alias("rows"), F.count("*").alias("distinct_rows"))
         .where(F.col("rows") > F.col("distinct_rows"))
     )
 
@@ -73,7 +72,7 @@ def clock_skew(valid: DataFrame) -> DataFrame:
     device timestamps it sent (1 means a frozen clock)."""
     lag = seconds_between("record_ts", "timestamp")
     return valid.groupBy("deviceId").agg(
-        F.count(_ONE).alias("readings"),
+        F.count("*").alias("readings"),
         F.min(lag).alias("min_lag_s"),
         F.max(lag).alias("max_lag_s"),
         F.avg(lag).alias("avg_lag_s"),
@@ -97,7 +96,7 @@ def consecutive_gaps(
         "_gap", F.unix_micros(time_col) - F.unix_micros(F.lag(time_col).over(in_bucket))
     )
     buckets = gaps.groupBy(key, "_b").agg(
-        F.count(_ONE).alias("_n"),
+        F.count("*").alias("_n"),
         F.min(time_col).alias("_first"),
         F.max(time_col).alias("_last"),
         F.min("_gap").alias("_min_gap"),
@@ -154,7 +153,7 @@ def series_gaps(valid: DataFrame, seconds: int = 30) -> DataFrame:
 def series_inventory(valid: DataFrame) -> DataFrame:
     """Every series with counts and first/last record and device times."""
     return valid.groupBy("deviceId", "metric").agg(
-        F.count(_ONE).alias("readings"),
+        F.count("*").alias("readings"),
         F.count(F.when(F.isnan("value"), 1)).alias("nan_values"),
         F.min("record_ts").alias("first_record_ts"),
         F.max("record_ts").alias("last_record_ts"),
@@ -168,7 +167,7 @@ def device_last_seen(valid: DataFrame) -> DataFrame:
     return valid.groupBy("deviceId").agg(
         F.max("record_ts").alias("last_record_ts"),
         F.max("timestamp").alias("last_timestamp"),
-        F.count(_ONE).alias("readings"),
+        F.count("*").alias("readings"),
         F.count_distinct("metric").alias("metrics"),
     )
 
@@ -181,7 +180,7 @@ def metric_profile(readings: DataFrame) -> DataFrame:
         readings.where(F.col("metric").isNotNull())
         .groupBy("metric")
         .agg(
-            F.count(_ONE).alias("rows"),
+            F.count("*").alias("rows"),
             F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
             F.count(F.when(F.isnan("value"), 1)).alias("nan_values"),
             F.min(finite).alias("min_value"),
@@ -197,7 +196,7 @@ def busiest_devices(valid: DataFrame, top: int = 10) -> DataFrame:
     Counting aggregates map-side; the top rows come from a per-partition top-k
     merge, and the total is a scalar subquery, so nothing is gathered whole.
     """
-    counts = valid.groupBy("deviceId").agg(F.count(_ONE).alias("readings"))
+    counts = valid.groupBy("deviceId").agg(F.count("*").alias("readings"))
     total = counts.agg(F.sum("readings")).scalar()
     leaders = counts.orderBy(F.desc("readings"), F.asc("deviceId")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("readings"), F.asc("deviceId")))
@@ -213,7 +212,7 @@ def active_devices_approx(valid: DataFrame, seconds: int = 300, rsd: float = 0.0
     """Per window of record time: exact readings and an estimate of distinct
     devices (HyperLogLog++, relative standard deviation ``rsd``)."""
     return valid.groupBy(window_start("record_ts", seconds).alias("window_start")).agg(
-        F.count(_ONE).alias("readings"),
+        F.count("*").alias("readings"),
         F.approx_count_distinct("deviceId", rsd).cast("double").alias("devices_est"),
     )
 
@@ -221,7 +220,7 @@ def active_devices_approx(valid: DataFrame, seconds: int = 300, rsd: float = 0.0
 def distinct_series_approx(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact readings and an estimate of distinct (device, metric) series."""
     return valid.agg(
-        F.count(_ONE).alias("readings"),
+        F.count("*").alias("readings"),
         F.approx_count_distinct(F.struct("deviceId", "metric"), rsd).cast("double").alias("series_est"),
     )
 
@@ -231,6 +230,6 @@ def metric_quantiles_approx(valid: DataFrame, accuracy: int = 10_000) -> DataFra
     (rank error about ``1 / accuracy``)."""
     finite = valid.where(~F.isnan("value"))
     q = F.percentile_approx("value", [0.5, 0.95], accuracy)
-    return finite.groupBy("metric").agg(F.count(_ONE).alias("readings"), q.alias("_q")).select(
+    return finite.groupBy("metric").agg(F.count("*").alias("readings"), q.alias("_q")).select(
         "metric", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
     )

@@ -9,13 +9,12 @@ from gaugeline.functions.text import is_valid_utf8
 from gaugeline.functions.time import window_end, window_start
 from gaugeline.operators.unpack import judge_records
 
-_ONE = F.lit(1)
 
 
 def topic_traffic(messages: DataFrame) -> DataFrame:
     """Per exact topic: messages, null payloads, payload bytes, first/last arrival."""
     return messages.groupBy("topic").agg(
-        F.count(_ONE).alias("messages"),
+        F.count("*").alias("messages"),
         F.count(F.when(F.col("payload").isNull(), 1)).alias("null_payloads"),
         F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("long").alias("payload_bytes"),
         F.min("received_at").alias("first_received"),
@@ -29,7 +28,7 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
         messages.where(F.col("payload").isNotNull())
         .groupBy("topic", "payload")
         .agg(
-            F.count(_ONE).alias("deliveries"),
+            F.count("*").alias("deliveries"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
@@ -50,7 +49,7 @@ def resent_records(records: DataFrame) -> DataFrame:
         .groupBy("payload")
         .agg(
             first,
-            F.count(_ONE).alias("copies"),
+            F.count("*").alias("copies"),
             F.min("record_ts").alias("first_record_ts"),
             F.max("record_ts").alias("last_record_ts"),
         )
@@ -70,7 +69,7 @@ def records_per_window(records: DataFrame, seconds: int = 30) -> DataFrame:
     return (
         records.groupBy(window_start("record_ts", seconds).alias("window_start"))
         .agg(
-            F.count(_ONE).alias("records"),
+            F.count("*").alias("records"),
             F.count(F.when(F.col("payload").isNull(), 1)).alias("null_payloads"),
             F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("long").alias("payload_bytes"),
         )
@@ -90,7 +89,7 @@ def ingest_quality(records: DataFrame) -> DataFrame:
     accepted = F.col("_accepted")
     size = F.size("_elements")
     return judged.groupBy("partition").agg(
-        F.count(_ONE).alias("records"),
+        F.count("*").alias("records"),
         F.count(F.when(accepted, 1)).alias("accepted"),
         F.count(F.when(accepted & (size == 0), 1)).alias("empty"),
         F.count(F.when(~accepted, 1)).alias("rejected"),
