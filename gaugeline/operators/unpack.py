@@ -35,17 +35,20 @@ def _is_number(type_name: Column) -> Column:
 
 
 def _iso_instant(text: Column) -> Column:
-    """Parse checked ISO-8601 text as an instant; no offset means UTC."""
-    base = F.regexp_extract(text, ISO_DATETIME, 1)
-    frac = F.substring(F.regexp_extract(text, ISO_DATETIME, 2), 1, 7)
-    zone = F.regexp_extract(text, ISO_DATETIME, 3)
-    zone = F.when(zone == "", F.lit("Z")).otherwise(zone)
-    return F.concat(base, frac, zone).try_cast("timestamp")
+    """Parse checked ISO-8601 text as an instant: digits past the microsecond
+    are cut, and text without an offset is read as UTC."""
+    micros = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
+    zoned = F.when(micros.rlike(r"(Z|[+-]\d{2}:\d{2})$"), micros).otherwise(F.concat(micros, F.lit("Z")))
+    return zoned.try_cast("timestamp")
 
 
-def _typed(e: Column) -> Column:
-    """Split one element into its four fields and their JSON types."""
-    f = F.try_variant_get(e, "$", _FIELDS)
+def _fields(e: Column) -> Column:
+    """The four fields of one element as variants (null when not an object)."""
+    return F.try_variant_get(e, "$", _FIELDS)
+
+
+def _typed(f: Column) -> Column:
+    """Each field next to its JSON type name."""
     return F.struct(
         f["deviceId"].alias("d"),
         F.schema_of_variant(f["deviceId"]).alias("dt"),
@@ -59,66 +62,62 @@ def _typed(e: Column) -> Column:
 
 
 def _parsed(x: Column) -> Column:
-    """Typed element -> reading struct with an ``ok`` flag."""
+    """Typed element -> reading struct plus the checks the element must pass."""
     ts_text = F.variant_get(x["t"], "$", "string")
-    from_text = F.when(ts_text.rlike(ISO_DATETIME), _iso_instant(ts_text))
-    from_epoch = F.timestamp_seconds(F.variant_get(x["t"], "$", "bigint"))
-    ts = (
-        F.when(x["tt"] == "STRING", from_text)
-        .when(x["tt"].isin(_INTEGER_TYPES), from_epoch)
-    )
-    value_text = F.variant_get(x["v"], "$", "string")
-    value_ok = _is_number(x["vt"]) | ((x["vt"] == "STRING") & (value_text == "NaN"))
-    value = F.when(value_ok, F.variant_get(x["v"], "$", "double"))
-    ok = (
-        (x["dt"] == "STRING")
-        & (x["mt"] == "STRING")
-        & value_ok
-        & ts.isNotNull()
-    )
+    ts = F.when(
+        x["tt"] == "STRING", F.when(ts_text.rlike(ISO_DATETIME), _iso_instant(ts_text))
+    ).when(x["tt"].isin(_INTEGER_TYPES), F.timestamp_seconds(F.variant_get(x["t"], "$", "bigint")))
+    value_ok = _is_number(x["vt"]) | ((x["vt"] == "STRING") & (F.variant_get(x["v"], "$", "string") == "NaN"))
     return F.struct(
-        F.variant_get(x["d"], "$", "string").alias("deviceId"),
-        F.variant_get(x["m"], "$", "string").alias("metric"),
+        F.try_variant_get(x["d"], "$", "string").alias("deviceId"),
+        F.try_variant_get(x["m"], "$", "string").alias("metric"),
         ts.alias("timestamp"),
-        value.alias("value"),
-        F.coalesce(ok, F.lit(False)).alias("ok"),
+        F.try_variant_get(x["v"], "$", "double").alias("value"),
+        ((x["dt"] == "STRING") & (x["mt"] == "STRING")).alias("labels_ok"),
+        value_ok.alias("value_ok"),
     )
 
 
+def _element_ok(x: Column) -> Column:
+    return F.coalesce(x["labels_ok"] & x["value_ok"] & x["timestamp"].isNotNull(), F.lit(False))
+
+
 def judge_payload(payload: Column) -> tuple[Column, Column]:
     """Return ``(elements, accepted)`` for a JSON text payload.
 
-    ``elements`` is an array of ``struct<deviceId, metric, timestamp, value, ok>``
-    (null when the payload is not a JSON array); ``accepted`` is a non-null
-    boolean.
+    ``elements`` is an array of structs with ``deviceId, metric, timestamp,
+    value`` (null when the payload is not a JSON array); ``accepted`` is a
+    non-null boolean.
     """
     arr = F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
-    elements = F.transform(F.transform(arr, _typed), _parsed)
-    accepted = F.coalesce(
-        arr.isNotNull() & F.forall(elements, lambda x: x["ok"]), F.lit(False)
-    )
-    return elements, accepted
+    elements = F.transform(F.transform(F.transform(arr, _fields), _typed), _parsed)
+    return elements, F.coalesce(F.forall(elements, _element_ok), F.lit(False))
 
 
 def judge_records(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_elements`` and ``_accepted`` to every record."""
-    elements, accepted = judge_payload(F.col(payload))
-    return records.withColumn("_elements", elements).withColumn("_accepted", accepted)
+    elements, _ = judge_payload(F.col(payload))
+    judged = records.withColumn("_elements", elements)
+    # forall over a null array (payload not a JSON array) is null: rejected.
+    accepted = F.coalesce(F.forall("_elements", _element_ok), F.lit(False))
+    return judged.withColumn("_accepted", accepted)
 
 
 def explode_accepted(judged: DataFrame, keep: list[str]) -> DataFrame:
-    """One reading row per element of each accepted record, with ``pos``."""
-    return (
-        judged.where("_accepted")
-        .select(*keep, F.posexplode("_elements").alias("pos", "_e"))
-        .select(
-            F.col("_e.deviceId").alias("deviceId"),
-            F.col("_e.metric").alias("metric"),
-            F.col("_e.timestamp").alias("timestamp"),
-            F.col("_e.value").alias("value"),
-            *keep,
-            F.col("pos").cast("int").alias("pos"),
-        )
+    """One reading row per element of each accepted record, with ``pos``.
+
+    Rejected records explode a null array and so yield nothing; no filter is
+    needed, which keeps the element array computed once per record.
+    """
+    return judged.select(
+        *keep, F.posexplode(F.when(F.col("_accepted"), F.col("_elements"))).alias("pos", "_e")
+    ).select(
+        F.col("_e.deviceId").alias("deviceId"),
+        F.col("_e.metric").alias("metric"),
+        F.col("_e.timestamp").alias("timestamp"),
+        F.col("_e.value").alias("value"),
+        *keep,
+        F.col("pos").cast("int").alias("pos"),
     )
 
 
