@@ -34,10 +34,16 @@ def with_stream_time(
 ) -> DataFrame:
     """Add ``stream_time``: the greatest ``time_col`` among rows of the same
     partition whose offset is less than or equal to the row's own."""
-    blk = F.floor(F.col(offset_col) / F.lit(block)).cast("long")
+    blk = F.expr(f"`{offset_col}` div {int(block)}")
     # One shuffle by (partition, block) feeds both the in-block running maximum
-    # and the per-block maxima, so the input is evaluated once.
-    d0 = df.withColumn("_blk", blk).repartition(partition_col, "_blk")
+    # and the per-block maxima, so the input is evaluated once. Log positions
+    # are never null; saying so up front keeps both branches identical, which
+    # lets Spark reuse that shuffle instead of recomputing the input.
+    d0 = (
+        df.where(F.col(partition_col).isNotNull() & F.col(offset_col).isNotNull())
+        .withColumn("_blk", blk)
+        .repartition(partition_col, "_blk")
+    )
     within = Window.partitionBy(partition_col, "_blk").orderBy(offset_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -155,6 +155,37 @@ def unpack_records(
     return readings, bad
 
 
+def split_records(records: DataFrame, position: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Judge every record once and lay readings and rejected records out as
+    rows of one table, told apart by ``stage`` (``readings`` or
+    ``quarantine``).
+
+    Reading rows carry the reading columns, ``record_ts``, ``position`` and
+    ``pos``; quarantine rows carry ``position``, ``record_ts`` and the payload
+    unchanged. Accepted empty arrays yield no row. Writing this table
+    partitioned by ``stage`` produces both outputs in a single pass.
+    """
+    judged = judge_records(records)
+    exploded = judged.select(
+        *position,
+        "record_ts",
+        "payload",
+        "_accepted",
+        F.posexplode_outer(F.when(F.col("_accepted"), F.col("_elements"))).alias("pos", "_e"),
+    ).where(~F.col("_accepted") | F.col("pos").isNotNull())
+    return exploded.select(
+        F.col("_e.deviceId").alias("deviceId"),
+        F.col("_e.metric").alias("metric"),
+        F.col("_e.timestamp").alias("timestamp"),
+        F.col("_e.value").alias("value"),
+        "record_ts",
+        *position,
+        F.col("pos").cast("int").alias("pos"),
+        F.when(~F.col("_accepted"), F.col("payload")).alias("payload"),
+        F.when(F.col("_accepted"), F.lit("readings")).otherwise(F.lit("quarantine")).alias("stage"),
+    )
+
+
 def pack_measures(readings: DataFrame, interval_seconds: int = 5, topic: str = "topics/metrics") -> DataFrame:
     """Readings -> one JSON-array message per device and reporting interval.
 

@@ -12,7 +12,7 @@ from gaugeline import schemas
 from gaugeline.functions.validity import is_valid_reading
 from gaugeline.operators import ingest, traffic, unpack
 from gaugeline.session import run_dir
-from gaugeline.sources.sinks import append_table, write_table
+from gaugeline.sources.sinks import append_table, read_or_empty, write_table
 from gaugeline.sources.tables import read_device_messages, read_raw_records, read_readings
 
 _RAW_COLUMNS = [f.name for f in schemas.RAW_RECORD.fields]
@@ -87,12 +87,28 @@ def ingest_quality_by_partition(spark: SparkSession, folder: str) -> DataFrame:
 def unpack_to_tables(
     records: DataFrame, out: str, on_error: str = "quarantine", position=("partition", "offset")
 ) -> DataFrame:
-    """Unpack raw records; write rejected records to ``<out>/quarantine``.
-    Returns the readings (lazy)."""
-    readings, bad = unpack.unpack_records(records, on_error=on_error, position=position)
-    if on_error == "quarantine":
-        write_table(bad, os.path.join(out, "quarantine"))
-    return readings
+    """Unpack raw records in one pass into ``<out>/unpacked``: readings under
+    ``stage=readings`` and rejected records under ``stage=quarantine``.
+    Returns the readings as read back, so later stages scan compact parquet
+    instead of parsing JSON again. With ``on_error="fail"`` nothing is
+    written and the returned readings stop the job at the first rejected
+    record."""
+    if on_error == "fail":
+        readings, _ = unpack.unpack_records(records, on_error="fail", position=position)
+        return readings
+    if on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    path = os.path.join(out, "unpacked")
+    write_table(unpack.split_records(records, position), path, partition_by=["stage"])
+    spark = records.sparkSession
+    columns = ["deviceId", "metric", "timestamp", "value", "record_ts", *position, "pos"]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.READING.fields if f.name in columns)
+    return read_or_empty(spark, os.path.join(path, "stage=readings"), schema).select(*columns)
+
+
+def quarantine_path(out: str) -> str:
+    """Where :func:`unpack_to_tables` puts the rejected records."""
+    return os.path.join(out, "unpacked", "stage=quarantine")
 
 
 def unpack_measures(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
@@ -106,10 +122,8 @@ def unpack_measures(spark: SparkSession, folder: str, on_error: str = "quarantin
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records whose payload cannot be unpacked, written aside."""
     out = run_dir(spark, "quarantine_messages")
-    path = os.path.join(out, "quarantine")
-    _, bad = unpack.unpack_records(read_raw_records(spark, folder))
-    write_table(bad, path)
-    return spark.read.schema("partition int, offset bigint, record_ts timestamp, payload string").parquet(path)
+    unpack_to_tables(read_raw_records(spark, folder), out)
+    return read_or_empty(spark, quarantine_path(out), "partition int, offset bigint, record_ts timestamp, payload string")
 
 
 def message_measures(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,14 @@ def _child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read parquet at ``path``; an absent folder reads as an empty table
+    (a partition of a written table with no rows has no folder)."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to the table at ``path`` (created on first use)."""
     writer = df.write.mode("append")
