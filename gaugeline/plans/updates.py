@@ -81,8 +81,3 @@ def latest_tier1_per_series(spark: SparkSession, folder: str) -> DataFrame:
 def update_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Published revisions against the final count, per series window."""
     return upd.update_counts(read_tier1_updates(spark, folder))
-
-
-def tap_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals of the update log as a batch: rows, NaN rows, value range."""
-    return upd.tap_totals(read_tier1_updates(spark, folder).select(F.col("value")))
