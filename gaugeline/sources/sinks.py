@@ -4,6 +4,7 @@
 * :func:`write_table` writes a new table and refuses to replace one.
 * :func:`write_batch_once` writes one micro-batch into ``batch_id=<n>`` of a
   log and skips a batch id that is already committed, so replays add nothing.
+  Folders appear by rename only once complete.
 * :func:`merge_current` keeps one current row per key (the highest revision)
   as numbered snapshots ``v=<n>``; merging is order-free and idempotent.
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,21 +63,33 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def _commit(df: DataFrame, target: str) -> bool:
+    """Write ``df`` to a private staging folder beside ``target``, then rename
+    it into place. Readers never see a partial folder (names starting with
+    ``_`` are hidden from Spark readers), and an attempt that crashed leaves
+    only its staging folder behind. Returns False when ``target`` already
+    exists, i.e. another attempt committed first."""
+    spark = df.sparkSession
+    parent, name = os.path.split(target.rstrip("/"))
+    staging = os.path.join(parent, "_staging", f"{name}-{uuid.uuid4().hex}")
+    if path_exists(spark, target):
+        return False
+    df.write.mode("errorifexists").parquet(staging)
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, target)
+    return bool(fs.rename(src, dst))
+
+
 def write_batch_once(df: DataFrame, log_path: str, batch_id: int) -> bool:
     """Write micro-batch ``batch_id`` into its own folder of the log.
 
-    Returns False, writing nothing, when the batch is already committed. A
-    folder left without its commit marker by a crashed attempt is reported,
-    never silently replaced.
+    Returns False, writing nothing, when the batch is already committed, so a
+    batch replayed after a failure adds no rows.
     """
-    spark = df.sparkSession
     target = os.path.join(log_path, f"batch_id={int(batch_id)}")
-    if path_exists(spark, os.path.join(target, "_SUCCESS")):
+    if path_exists(df.sparkSession, target):
         return False
-    if path_exists(spark, target):
-        raise RuntimeError(f"uncommitted files in {target}; move them aside and rerun")
-    df.drop("batch_id").write.mode("errorifexists").parquet(target)
-    return True
+    return _commit(df.drop("batch_id"), target)
 
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -85,7 +99,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     found = []
     for name in _child_names(spark, path):
         m = _VERSION.match(name)
-        if m and path_exists(spark, os.path.join(path, name, "_SUCCESS")):
+        if m:
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -129,5 +143,6 @@ def merge_current(
     snapshot = keep_highest(merged, keys, revision).select(*batch.columns)
     nxt = (versions[-1] + 1) if versions else 1
     target = os.path.join(path, f"v={nxt}")
-    snapshot.write.mode("errorifexists").parquet(target)
+    if not _commit(snapshot, target):
+        raise RuntimeError(f"{target} was committed by a concurrent merge; merge again")
     return spark.read.schema(batch.schema).parquet(target)

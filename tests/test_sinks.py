@@ -66,3 +66,17 @@ def test_update_log_written_once(spark, update_log):
     again = _content(updates.append_updates_once(update_log.where("batch_id % 3 = 0"), log))
     assert first == again
     assert len(first) == update_log.dropDuplicates(upd.UPDATE_KEY).count()
+
+
+def test_batch_log_survives_crashed_attempt(spark):
+    from gaugeline.sources.sinks import write_batch_once
+
+    log = os.path.join(run_dir(spark, "crash"), "log")
+    rows = spark.range(4).withColumn("batch_id", F.lit(7))
+    # A crashed attempt left a partial staging folder behind.
+    spark.range(99).write.parquet(os.path.join(log, "_staging", "batch_id=7-dead"))
+    assert write_batch_once(rows, log, 7) is True
+    assert write_batch_once(rows, log, 7) is False
+    back = spark.read.parquet(log)
+    assert sorted(r.id for r in back.collect()) == [0, 1, 2, 3]
+    assert {r.batch_id for r in back.collect()} == {7}
