@@ -155,6 +155,57 @@ def unpack_records(
     return readings, bad
 
 
+#: Rejection reasons, in the order they are checked.
+REASONS = [
+    "null payload",
+    "malformed json",
+    "not an array",
+    "element not an object",
+    "missing field",
+    "label not a string",
+    "bad value",
+    "bad timestamp",
+]
+
+
+def rejection_reason(payload: Column) -> Column:
+    """Why a payload is rejected: the first failing check of :data:`REASONS`
+    (null for an accepted payload). Meant for rejected records only; it
+    parses the payload again."""
+    parsed = F.try_parse_json(payload)
+    arr = F.try_variant_get(parsed, "$", "array<variant>")
+    typed = F.transform(arr, lambda e: F.struct(F.schema_of_variant(e).alias("et"), _typed(_fields(e)).alias("x")))
+    elements = F.transform(typed, lambda y: F.struct(y["et"].alias("et"), y["x"].alias("x"), _parsed(y["x"]).alias("p")))
+    def missing(y):
+        types = F.array(y["x"]["dt"], y["x"]["mt"], y["x"]["tt"], y["x"]["vt"])
+        return F.exists(types, lambda t: t.isNull() | (t == "VOID"))
+
+    return (
+        F.when(payload.isNull(), F.lit(REASONS[0]))
+        .when(parsed.isNull(), F.lit(REASONS[1]))
+        .when(arr.isNull(), F.lit(REASONS[2]))
+        .when(F.exists(elements, lambda y: ~F.coalesce(y["et"].startswith("OBJECT"), F.lit(False))), F.lit(REASONS[3]))
+        .when(F.exists(elements, missing), F.lit(REASONS[4]))
+        .when(F.exists(elements, lambda y: ~y["p"]["labels_ok"]), F.lit(REASONS[5]))
+        .when(F.exists(elements, lambda y: ~y["p"]["value_ok"]), F.lit(REASONS[6]))
+        .when(F.exists(elements, lambda y: y["p"]["timestamp"].isNull()), F.lit(REASONS[7]))
+    )
+
+
+def quarantine_reasons(records: DataFrame) -> DataFrame:
+    """Rejected records per log partition and reason, with their time span."""
+    bad = judge_records(records).where(~F.col("_accepted"))
+    return (
+        bad.select("partition", "record_ts", rejection_reason(F.col("payload")).alias("reason"))
+        .groupBy("partition", "reason")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("record_ts").alias("first_record_ts"),
+            F.max("record_ts").alias("last_record_ts"),
+        )
+    )
+
+
 def split_records(records: DataFrame, position: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Judge every record once and lay readings and rejected records out as
     rows of one table, told apart by ``stage`` (``readings`` or

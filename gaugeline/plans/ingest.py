@@ -151,3 +151,8 @@ def readings_from_payloads(messages: DataFrame) -> DataFrame:
         messages.withColumn("record_ts", F.lit(None).cast("timestamp")), position=()
     )
     return readings.select("deviceId", "metric", "timestamp", "value")
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw records counted per log partition and rejection reason."""
+    return unpack.quarantine_reasons(read_raw_records(spark, folder))

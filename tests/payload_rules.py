@@ -74,3 +74,28 @@ def unpack(payload):
             return None
         out.append((d, m, us, v))
     return out
+
+
+def reason(payload):
+    """Why a payload is rejected (None when accepted), first failing check."""
+    if payload is None:
+        return "null payload"
+    try:
+        data = json.loads(payload, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return "malformed json"
+    if not isinstance(data, list):
+        return "not an array"
+    if any(not isinstance(e, dict) for e in data):
+        return "element not an object"
+    if any(e.get(k) is None for e in data for k in ("deviceId", "metric", "timestamp", "value")):
+        return "missing field"
+    if any(not isinstance(e["deviceId"], str) or not isinstance(e["metric"], str) for e in data):
+        return "label not a string"
+    for e in data:
+        v = e["value"]
+        if isinstance(v, bool) or not (isinstance(v, (int, float)) or v == "NaN"):
+            return "bad value"
+    if any(_instant(e["timestamp"]) is None for e in data):
+        return "bad timestamp"
+    return None

@@ -108,3 +108,15 @@ def test_fail_mode_stops_at_rejected(spark, data_dir):
     readings, _ = unpack.unpack_records(read_raw_records(spark, folder), on_error="fail")
     with pytest.raises(Exception, match="rejected message"):
         readings.collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_reasons_match_rule(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    want = {}
+    for part, _, payload in _records(folder):
+        r = payload_rules.reason(payload)
+        if r is not None:
+            want[(part, r)] = want.get((part, r), 0) + 1
+    got = {(r.partition, r.reason): r.records for r in ingest.quarantine_reasons(spark, folder).collect()}
+    assert got == want
