@@ -92,6 +92,14 @@ def write_batch_once(df: DataFrame, log_path: str, batch_id: int) -> bool:
     return _commit(df.drop("batch_id"), target)
 
 
+_BATCH = re.compile(r"^batch_id=(\d+)$")
+
+
+def batch_ids(spark: SparkSession, log_path: str) -> list[int]:
+    """Committed batch ids of a log written by :func:`write_batch_once`."""
+    return sorted(int(m.group(1)) for m in map(_BATCH.match, _child_names(spark, log_path)) if m)
+
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 

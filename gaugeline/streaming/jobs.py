@@ -6,15 +6,18 @@ Each ``start_*`` function wires a streaming query and returns the started
 in production, ``{"availableNow": True}`` to drain what has landed).
 
 Tier 1 aggregates in update mode behind a watermark equal to the grace period:
-every micro-batch publishes the revised means of the windows it changed to the
-update log (one folder per batch id) and merges them into the current tier-1
-table. Tier 2 follows the update log as a file stream; each micro-batch merges
-its updates into its own view of the current tier-1 table and recomputes only
-the tier-2 windows those updates touch.
+every micro-batch appends the revised means of the windows it changed to the
+update log, once per batch id. The current tier-1 table is a view of that log
+(the highest revision per series window), so a micro-batch costs its own size,
+never the table's. Tier 2 follows the update log as a file stream; each
+micro-batch appends the updates to its own tier-1 log, recomputes only the
+tier-2 windows they touch (reading just that window range of the log), and
+appends those tier-2 revisions to the tier-2 log.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,13 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline import schemas
 from gaugeline.functions.time import window_start
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.operators import ingest, unpack, windows
-from gaugeline.sources.sinks import merge_current, read_current, write_batch_once
+from gaugeline.operators import ingest, unpack, updates, windows
+from gaugeline.sources.sinks import batch_ids, keep_highest, read_or_empty, write_batch_once
 
 CURRENT_KEY = ["deviceId", "metric", "window_start"]
 TIER2_SCHEMA = (
     "deviceId string, metric string, window_start timestamp, timestamp timestamp, "
-    "value double, windows bigint, revision bigint"
+    "value double, windows bigint, batch_id bigint"
 )
 
 
@@ -84,9 +87,8 @@ def _tier1_updates(readings: DataFrame, window_seconds: int, grace_seconds: int
     )
 
 
-def _publish(update_log: str, current: str):
-    """foreachBatch body: publish revised windows and merge them into the
-    current tier-1 table."""
+def _publish(update_log: str):
+    """foreachBatch body: append the revised windows to the update log once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -99,12 +101,8 @@ def _publish(update_log: str, current: str):
             "sum",
             "record_ts",
             F.lit(batch_id).cast("long").alias("batch_id"),
-        ).persist()
-        try:
-            write_batch_once(rows, update_log, batch_id)
-            merge_current(rows, current, CURRENT_KEY, "count")
-        finally:
-            rows.unpersist()
+        )
+        write_batch_once(rows, update_log, batch_id)
 
     return write
 
@@ -119,7 +117,7 @@ def start_tier1(
     grace_seconds: int | None = 30,
 ) -> StreamingQuery:
     """Tier 1 from raw records: unpack, watermark by the grace period, average
-    per series window; publish to ``<out>/updates`` and ``<out>/current``."""
+    per series window; publish revisions to ``<out>/updates``."""
     judged = unpack.judge_records(records)
     readings = unpack.explode_accepted(judged, ["record_ts", "partition", "offset"])
     return start_tier1_from_readings(
@@ -139,10 +137,18 @@ def start_tier1_from_readings(
     """Tier 1 from a stream of readings (valid ones only are aggregated).
     With ``grace_seconds=None`` no window ever closes."""
     agg = _tier1_updates(readings.where(is_valid_reading()), window_seconds, grace_seconds)
-    write = _publish(os.path.join(out, "updates"), os.path.join(out, "current"))
+    write = _publish(os.path.join(out, "updates"))
     return _start(agg, checkpoint, trigger, "tier1", foreach_batch=write, mode="update")
 
 
+def _clock_before(spark: SparkSession, clock: str, batch_id: int):
+    """Stream time recorded by the latest batch before ``batch_id`` (or None)."""
+    done = [n for n in batch_ids(spark, clock) if n < batch_id]
+    if not done:
+        return None
+    return spark.read.parquet(os.path.join(clock, f"batch_id={max(done)}")).first()["stream_time"]
+
+
 def start_tier2(
     update_stream: DataFrame,
     out: str,
@@ -152,47 +158,74 @@ def start_tier2(
     window_seconds: int = windows.TIER2_SECONDS,
     grace_seconds: int | None = 30,
 ) -> StreamingQuery:
-    """Tier 2 following the tier-1 update log.
-
-    Per micro-batch: merge the updates into ``<out>/tier1_current``, then
-    recompute the tier-2 windows they touch from the current tier-1 rows and
-    merge those into ``<out>/tier2`` (newest recomputation wins). With a grace
-    period, updates whose tier-2 window had closed (window end at or before
-    the latest update time seen minus grace) are ignored.
+    """Tier 2 following a tier-1 update stream.
+
+    Per micro-batch: append the updates to ``<out>/tier1_updates``, recompute
+    the tier-2 windows they touch from the current tier-1 rows of just those
+    windows, and append the results, stamped with the batch id as revision,
+    to ``<out>/tier2_updates``. Stream time (the latest update time seen) is
+    kept per batch in ``<out>/clock``; with a grace period, updates whose
+    tier-2 window had already closed are ignored. Every write happens once per
+    batch id, so a replayed batch changes nothing.
     """
-    tier1_current = os.path.join(out, "tier1_current")
-    tier2 = os.path.join(out, "tier2")
+    tier1_log = os.path.join(out, "tier1_updates")
+    tier2_log = os.path.join(out, "tier2_updates")
+    clock = os.path.join(out, "clock")
+    size_us = window_seconds * 1_000_000
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        b = batch.select(*schemas.TIER1_UPDATE_COLUMNS)
-        if grace_seconds is not None:
-            seen = read_current(spark, tier1_current, schemas.TIER1_UPDATE).agg(F.max("record_ts")).first()[0]
-            if seen is not None:
-                closes = F.lit(seen) - F.expr(f"INTERVAL {grace_seconds} SECONDS")
+        b = batch.select(*schemas.TIER1_UPDATE_COLUMNS).persist()
+        try:
+            stats = b.agg(
+                F.max("record_ts").alias("newest"),
+                F.min("window_start").alias("lo"),
+                F.max("window_start").alias("hi"),
+            ).first()
+            if stats["newest"] is None:
+                return
+            seen = _clock_before(spark, clock, batch_id)
+            kept = b
+            if grace_seconds is not None and seen is not None:
+                closes = F.timestamp_micros(F.lit(_micros(seen) - grace_seconds * 1_000_000))
                 outer_end = F.timestamp_micros(
-                    F.unix_micros(window_start("window_start", window_seconds)) + F.lit(window_seconds * 1_000_000)
+                    F.unix_micros(window_start("window_start", window_seconds)) + F.lit(size_us)
                 )
-                b = b.where(outer_end > closes)
-        b = b.persist()
-        try:
-            current = merge_current(b, tier1_current, CURRENT_KEY, "count")
-            touched = b.select(
+                kept = b.where(outer_end > closes)
+            write_batch_once(kept, tier1_log, batch_id)
+            touched = kept.select(
                 "deviceId", "metric", window_start("window_start", window_seconds).alias("_outer")
             ).distinct()
+            lo = _micros(stats["lo"]) - _micros(stats["lo"]) % size_us
+            hi = _micros(stats["hi"]) - _micros(stats["hi"]) % size_us + size_us
+            in_range = read_or_empty(spark, tier1_log, schemas.TIER1_UPDATE).where(
+                (F.unix_micros("window_start") >= F.lit(lo)) & (F.unix_micros("window_start") < F.lit(hi))
+            )
+            current = updates.current_updates(in_range)
             affected = current.withColumn("_outer", window_start("window_start", window_seconds)).join(
                 touched, ["deviceId", "metric", "_outer"], "left_semi"
             )
-            rolled = windows.rollup_means(affected.drop("_outer"), window_seconds).withColumn(
-                "revision", F.lit(batch_id).cast("long")
-            )
-            merge_current(rolled, tier2, CURRENT_KEY, "revision")
+            rolled = windows.rollup_means(affected.drop("_outer"), window_seconds)
+            write_batch_once(rolled, tier2_log, batch_id)
+            newest = stats["newest"] if seen is None else max(seen, stats["newest"])
+            write_batch_once(spark.createDataFrame([(newest,)], "stream_time timestamp"), clock, batch_id)
         finally:
             b.unpersist()
 
     return _start(update_stream, checkpoint, trigger, "tier2", foreach_batch=write)
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _micros(ts: dt.datetime) -> int:
+    """Epoch microseconds of a timestamp collected from Spark (naive values
+    are in the Python process's local time)."""
+    if ts.tzinfo is None:
+        ts = ts.astimezone()
+    return (ts - _EPOCH) // dt.timedelta(microseconds=1)
+
+
 def start_result_tap(updates_stream: DataFrame, sink: str, tap: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Pass updates through unchanged to ``sink`` while recording, per
     micro-batch, the row count, NaN rows and the non-NaN value range in ``tap``."""
@@ -231,17 +264,18 @@ def tap_totals(spark: SparkSession, tap: str) -> DataFrame:
 
 
 def current_tier1(spark: SparkSession, out: str) -> DataFrame:
-    """The current tier-1 table a tier-1 job maintains."""
-    return read_current(spark, os.path.join(out, "current"), schemas.TIER1_UPDATE)
+    """The current tier-1 table of a tier-1 job: each series window's highest
+    revision in its update log."""
+    log = read_or_empty(spark, os.path.join(out, "updates"), schemas.TIER1_UPDATE)
+    return updates.current_updates(log)
 
 
 def current_tier2(spark: SparkSession, out: str) -> DataFrame:
-    """The current tier-2 table a tier-2 job maintains."""
-    return read_current(spark, os.path.join(out, "tier2"), TIER2_SCHEMA)
+    """The current tier-2 table of a tier-2 job: each window's latest revision."""
+    log = read_or_empty(spark, os.path.join(out, "tier2_updates"), TIER2_SCHEMA)
+    return keep_highest(log, CURRENT_KEY, "batch_id").drop("batch_id")
 
 
 def update_log_stream(spark: SparkSession, update_log: str) -> DataFrame:
     """Follow a tier-1 update log written by :func:`start_tier1`."""
     return spark.readStream.schema(schemas.TIER1_UPDATE).parquet(update_log)
-
-

@@ -90,7 +90,7 @@ def tier2_aggregation_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "tier2_aggregation_stream")
     update_stream = stream_table(spark, folder, "tier1_updates", schemas.TIER1_UPDATE)
     drain(jobs.start_tier2(update_stream, out, os.path.join(out, "checkpoint"), DRAIN))
-    return jobs.current_tier2(spark, out).drop("revision")
+    return jobs.current_tier2(spark, out)
 
 
 def aggregator_cascade(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def aggregator_cascade(spark: SparkSession, folder: str) -> DataFrame:
     update_stream = jobs.update_log_stream(spark, os.path.join(tier1_out, "updates"))
     tier2_out = os.path.join(out, "tier2")
     drain(jobs.start_tier2(update_stream, tier2_out, os.path.join(out, "checkpoint-tier2"), DRAIN))
-    return jobs.current_tier2(spark, tier2_out).drop("revision")
+    return jobs.current_tier2(spark, tier2_out)
 
 
 def result_tap(spark: SparkSession, folder: str) -> DataFrame:
