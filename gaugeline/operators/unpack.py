@@ -25,6 +25,9 @@ from gaugeline.functions.time import window_start
 #: ISO-8601 date-time: date, time, optional fraction, optional Z or +hh:mm offset.
 ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
+#: How packed messages write timestamps: UTC, six fractional digits, offset ``Z``.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _FIELDS = "struct<deviceId:variant,metric:variant,timestamp:variant,value:variant>"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
@@ -245,18 +248,7 @@ def pack_measures(readings: DataFrame, interval_seconds: int = 5, topic: str = "
     are written in UTC with six fractional digits and ``Z``; NaN is written as
     the string ``"NaN"``. Unpacking the payloads gives back the readings.
     """
-    ts_text = F.concat(
-        F.date_format(
-            F.timestamp_add(
-                "MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-            ),
-            "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        ),
-        F.lit("Z"),
-    )
-    items = F.sort_array(
-        F.collect_list(F.struct("timestamp", "metric", "value", ts_text.alias("ts_text")))
-    )
+    items = F.sort_array(F.collect_list(F.struct("timestamp", "metric", "value")))
     grouped = readings.groupBy("deviceId", window_start("timestamp", interval_seconds).alias("window_start")).agg(
         F.count(F.lit(1)).alias("measures"), items.alias("_items")
     )
@@ -266,10 +258,11 @@ def pack_measures(readings: DataFrame, interval_seconds: int = 5, topic: str = "
             lambda x: F.struct(
                 F.col("deviceId").alias("deviceId"),
                 x["metric"].alias("metric"),
-                x["ts_text"].alias("timestamp"),
+                x["timestamp"].alias("timestamp"),
                 x["value"].alias("value"),
             ),
-        )
+        ),
+        {"timestampFormat": JSON_TIMESTAMP, "timeZone": "UTC"},
     )
     return grouped.select(
         "deviceId",
