@@ -115,3 +115,25 @@ def result_tap(spark: SparkSession, folder: str) -> DataFrame:
         jobs.start_result_tap(update_stream, os.path.join(out, "passed"), tap, os.path.join(out, "checkpoint"), DRAIN)
     )
     return jobs.tap_totals(spark, tap)
+
+
+def hourly_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The long configuration as a streaming cascade: hourly means with 90 s
+    grace from the raw log, rolled up into UTC-day means."""
+    out = run_dir(spark, "hourly_daily_stream")
+    tier1_out = os.path.join(out, "hourly")
+    records = stream_table(spark, folder, "metric_records", schemas.RAW_RECORD)
+    drain(
+        jobs.start_tier1(
+            records, tier1_out, os.path.join(out, "checkpoint-hourly"), DRAIN, window_seconds=3600, grace_seconds=90
+        )
+    )
+    update_stream = jobs.update_log_stream(spark, os.path.join(tier1_out, "updates"))
+    daily_out = os.path.join(out, "daily")
+    drain(
+        jobs.start_tier2(
+            update_stream, daily_out, os.path.join(out, "checkpoint-daily"), DRAIN,
+            window_seconds=86400, grace_seconds=90,
+        )
+    )
+    return jobs.current_tier2(spark, daily_out).withColumnRenamed("windows", "hours")
