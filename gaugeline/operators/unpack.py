@@ -66,11 +66,11 @@ def _typed(f: Column) -> Column:
 
 def _parsed(x: Column) -> Column:
     """Typed element -> reading struct plus the checks the element must pass."""
-    ts_text = F.variant_get(x["t"], "$", "string")
+    ts_text = F.try_variant_get(x["t"], "$", "string")
     ts = F.when(
         x["tt"] == "STRING", F.when(ts_text.rlike(ISO_DATETIME), _iso_instant(ts_text))
-    ).when(x["tt"].isin(_INTEGER_TYPES), F.timestamp_seconds(F.variant_get(x["t"], "$", "bigint")))
-    value_ok = _is_number(x["vt"]) | ((x["vt"] == "STRING") & (F.variant_get(x["v"], "$", "string") == "NaN"))
+    ).when(x["tt"].isin(_INTEGER_TYPES), F.timestamp_seconds(F.try_variant_get(x["t"], "$", "bigint")))
+    value_ok = _is_number(x["vt"]) | ((x["vt"] == "STRING") & (F.try_variant_get(x["v"], "$", "string") == "NaN"))
     return F.struct(
         F.try_variant_get(x["d"], "$", "string").alias("deviceId"),
         F.try_variant_get(x["m"], "$", "string").alias("metric"),
@@ -85,25 +85,24 @@ def _element_ok(x: Column) -> Column:
     return F.coalesce(x["labels_ok"] & x["value_ok"] & x["timestamp"].isNotNull(), F.lit(False))
 
 
-def judge_payload(payload: Column) -> tuple[Column, Column]:
-    """Return ``(elements, accepted)`` for a JSON text payload.
-
-    ``elements`` is an array of structs with ``deviceId, metric, timestamp,
-    value`` (null when the payload is not a JSON array); ``accepted`` is a
-    non-null boolean.
-    """
+def payload_elements(payload: Column) -> Column:
+    """Parse a JSON text payload into an array of element structs with
+    ``deviceId, metric, timestamp, value`` and their checks; null when the
+    payload is not a JSON array."""
     arr = F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
-    elements = F.transform(F.transform(F.transform(arr, _fields), _typed), _parsed)
-    return elements, F.coalesce(F.forall(elements, _element_ok), F.lit(False))
+    return F.transform(F.transform(F.transform(arr, _fields), _typed), _parsed)
+
+
+def elements_accepted(elements: Column) -> Column:
+    """A message is accepted when every element passes; ``forall`` over a null
+    array (payload not a JSON array) is null, which rejects it."""
+    return F.coalesce(F.forall(elements, _element_ok), F.lit(False))
 
 
 def judge_records(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_elements`` and ``_accepted`` to every record."""
-    elements, _ = judge_payload(F.col(payload))
-    judged = records.withColumn("_elements", elements)
-    # forall over a null array (payload not a JSON array) is null: rejected.
-    accepted = F.coalesce(F.forall("_elements", _element_ok), F.lit(False))
-    return judged.withColumn("_accepted", accepted)
+    judged = records.withColumn("_elements", payload_elements(F.col(payload)))
+    return judged.withColumn("_accepted", elements_accepted(F.col("_elements")))
 
 
 def explode_accepted(judged: DataFrame, keep: list[str]) -> DataFrame:

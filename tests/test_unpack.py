@@ -83,16 +83,24 @@ def test_payload_edge_cases(spark):
         ("null", False, None),
         ("", False, None),
         ('[{"deviceId":"d"', False, None),
+        ('[{"deviceId":"d","metric":"m","timestamp":{"a":1},"value":1}]', False, None),
+        ('[{"deviceId":"d","metric":"m","timestamp":1704067200,"value":[1]}]', False, None),
+        ('[{"deviceId":"d","metric":"m","timestamp":1704067200,"value":true}]', False, None),
+        ('[{"deviceId":["d"],"metric":"m","timestamp":1704067200,"value":1}]', False, None),
+        ('[[1], {"deviceId":"d","metric":"m","timestamp":1704067200,"value":1}]', False, None),
         (None, False, None),
     ]
     df = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(cases)], "offset long, payload string")
-    judged = unpack.judge_records(df).select("offset", "_accepted", F.size("_elements").alias("n")).collect()
+    judged = unpack.judge_records(df).select(
+        "offset", "_accepted", F.size("_elements").alias("n"), unpack.rejection_reason(F.col("payload")).alias("why")
+    ).collect()
     by_offset = {r.offset: r for r in judged}
     for i, (payload, accepted, n) in enumerate(cases):
         assert by_offset[i]._accepted is accepted, payload
         if accepted:
             assert by_offset[i].n == n, payload
         assert (payload_rules.unpack(payload) is not None) is accepted, payload
+        assert by_offset[i].why == payload_rules.reason(payload), payload
 
 
 def test_time_parsing(spark):
