@@ -37,8 +37,8 @@ TIER2_SCHEMA = (
 )
 
 
-def _start(stream: DataFrame, checkpoint: str, trigger: dict, name: str, **write) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**trigger)
+def _start(stream: DataFrame, checkpoint: str, trigger: dict, **write) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     if "foreach_batch" in write:
         return writer.foreachBatch(write["foreach_batch"]).outputMode(write.get("mode", "append")).start()
     return writer.format("parquet").option("path", write["path"]).outputMode("append").start()
@@ -49,7 +49,7 @@ def start_bridge(
 ) -> StreamingQuery:
     """Copy newly landed messages on ``topic`` into the raw log (exactly once,
     through the file sink's commit log)."""
-    return _start(ingest.bridge_records(messages, topic), checkpoint, trigger, "bridge", path=raw_log)
+    return _start(ingest.bridge_records(messages, topic), checkpoint, trigger, path=raw_log)
 
 
 def start_unpack(
@@ -70,7 +70,7 @@ def start_unpack(
         finally:
             judged.unpersist()
 
-    return _start(records, checkpoint, trigger, "unpack", foreach_batch=write)
+    return _start(records, checkpoint, trigger, foreach_batch=write)
 
 
 def _tier1_updates(readings: DataFrame, window_seconds: int, grace_seconds: int | None) -> DataFrame:
@@ -138,7 +138,7 @@ def start_tier1_from_readings(
     With ``grace_seconds=None`` no window ever closes."""
     agg = _tier1_updates(readings.where(is_valid_reading()), window_seconds, grace_seconds)
     write = _publish(os.path.join(out, "updates"))
-    return _start(agg, checkpoint, trigger, "tier1", foreach_batch=write, mode="update")
+    return _start(agg, checkpoint, trigger, foreach_batch=write, mode="update")
 
 
 def _clock_before(spark: SparkSession, clock: str, batch_id: int):
@@ -212,7 +212,7 @@ def start_tier2(
         finally:
             b.unpersist()
 
-    return _start(update_stream, checkpoint, trigger, "tier2", foreach_batch=write)
+    return _start(update_stream, checkpoint, trigger, foreach_batch=write)
 
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -249,7 +249,7 @@ def start_result_tap(updates_stream: DataFrame, sink: str, tap: str, checkpoint:
             )
             write_batch_once(row, tap, batch_id)
 
-    return _start(updates_stream, checkpoint, trigger, "result_tap", foreach_batch=write)
+    return _start(updates_stream, checkpoint, trigger, foreach_batch=write)
 
 
 def tap_totals(spark: SparkSession, tap: str) -> DataFrame:
