@@ -44,3 +44,9 @@ def utc_micros_of_local(ts_ntz: Column | str) -> Column:
     return F.timestamp_diff(
         "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts_ntz)
     )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, independent of the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400 * _MICROS)).cast("int")
+    return F.date_from_unix_date(days)

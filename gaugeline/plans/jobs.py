@@ -5,6 +5,8 @@
 * :func:`messages_to_rollup`: landed messages -> raw log -> quarantine ->
   tier-1 -> tier-2.
 
+Tier tables are partitioned by the UTC date of their windows.
+
 Tier 2 reads the written tier-1 table, as the streaming cascade does, so the
 tier-1 result is computed once.
 """
@@ -16,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+from gaugeline.functions.time import utc_date
 from gaugeline.operators import lateness, windows
 from gaugeline.plans.ingest import bridge_to_log, unpack_to_tables
 from gaugeline.session import run_dir
@@ -31,6 +34,14 @@ TIER2_SCHEMA = (
 GRACE = 30
 
 
+def _write_dated(df: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write a tier table partitioned by the UTC date of ``window_start`` (so
+    readers of a day prune the rest) and return it read back."""
+    write_table(df.withColumn("window_date", utc_date("window_start")), path, partition_by=["window_date"])
+    columns = [c.split()[0] for c in schema.split(", ")]
+    return df.sparkSession.read.schema(f"{schema}, window_date date").parquet(path).select(*columns)
+
+
 def aggregate_tier1(
     records: DataFrame,
     out: str,
@@ -46,16 +57,12 @@ def aggregate_tier1(
         readings = lateness.drop_late(
             readings, window_seconds=window_seconds, grace_seconds=grace_seconds
         )
-    path = os.path.join(out, "tier1")
-    write_table(windows.tier1_means(readings, window_seconds), path)
-    return records.sparkSession.read.schema(TIER1_SCHEMA).parquet(path)
+    return _write_dated(windows.tier1_means(readings, window_seconds), os.path.join(out, "tier1"), TIER1_SCHEMA)
 
 
 def rollup_tier2(tier1: DataFrame, out: str, window_seconds: int = windows.TIER2_SECONDS) -> DataFrame:
     """Roll the tier-1 table up and write ``<out>/tier2``."""
-    path = os.path.join(out, "tier2")
-    write_table(windows.rollup_means(tier1, window_seconds), path)
-    return tier1.sparkSession.read.schema(TIER2_SCHEMA).parquet(path)
+    return _write_dated(windows.rollup_means(tier1, window_seconds), os.path.join(out, "tier2"), TIER2_SCHEMA)
 
 
 def tier1_aggregation(spark: SparkSession, folder: str) -> DataFrame:
