@@ -38,11 +38,14 @@ def _is_number(type_name: Column) -> Column:
 
 
 def _iso_instant(text: Column) -> Column:
-    """Parse checked ISO-8601 text as an instant: digits past the microsecond
-    are cut, and text without an offset is read as UTC."""
-    micros = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
-    zoned = F.when(micros.rlike(r"(Z|[+-]\d{2}:\d{2})$"), micros).otherwise(F.concat(micros, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    """Parse text already matched by :data:`ISO_DATETIME` as an instant.
+
+    Spark's cast truncates digits past the microsecond. Text without an offset
+    is read as UTC; an offset, when present, is the final ``Z`` or the
+    six-character ``+hh:mm``.
+    """
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def _fields(e: Column) -> Column:
