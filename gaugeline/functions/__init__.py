@@ -5,6 +5,7 @@ from gaugeline.functions.text import metric_normal_form, repair_utf8, series_key
 from gaugeline.functions.time import (
     cut_to_second,
     seconds_between,
+    utc_date,
     utc_micros_of_local,
     window_end,
     window_start,
@@ -18,6 +19,7 @@ __all__ = [
     "repair_utf8",
     "seconds_between",
     "series_key",
+    "utc_date",
     "utc_micros_of_local",
     "window_end",
     "window_start",

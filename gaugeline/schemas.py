@@ -73,8 +73,5 @@ EVENT = T.StructType(
     ]
 )
 
-#: Key of a time series: the two columns, compared exactly.
-SERIES = ["deviceId", "metric"]
-
 #: Columns of a published tier-1 update, in table order.
 TIER1_UPDATE_COLUMNS = [f.name for f in TIER1_UPDATE.fields]

@@ -1,9 +1,13 @@
 """Readers with declared schemas, and sinks that survive retries."""
 
 from gaugeline.sources.sinks import (
+    append_batches_once,
     append_table,
+    batch_ids,
+    keep_highest,
     merge_current,
     read_current,
+    read_or_empty,
     write_batch_once,
     write_table,
 )
@@ -19,9 +23,13 @@ from gaugeline.sources.tables import (
 )
 
 __all__ = [
+    "append_batches_once",
     "append_table",
+    "batch_ids",
+    "keep_highest",
     "merge_current",
     "read_current",
+    "read_or_empty",
     "read_declared",
     "read_device_messages",
     "read_events",
