@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
@@ -276,6 +277,12 @@ def current_tier2(spark: SparkSession, out: str) -> DataFrame:
     return keep_highest(log, CURRENT_KEY, "batch_id").drop("batch_id")
 
 
+def readings_log_stream(spark: SparkSession, readings_log: str) -> DataFrame:
+    """Follow the readings log written by :func:`start_unpack`."""
+    schema = T.StructType(schemas.READING.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.readStream.schema(schema).parquet(readings_log)
+
+
 def update_log_stream(spark: SparkSession, update_log: str) -> DataFrame:
     """Follow a tier-1 update log written by :func:`start_tier1`."""
     return spark.readStream.schema(schemas.TIER1_UPDATE).parquet(update_log)

@@ -77,12 +77,36 @@ def late_data_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.current_tier1(spark, out).select(*TIER1_COLUMNS)
 
 
+def unpacked_tier1(spark: SparkSession, folder: str, out: str, *, window_seconds: int = 30, grace_seconds: int = 30) -> str:
+    """Drain the raw log through two linked streams: unpack (readings and
+    quarantine, one parse per record) and tier 1 following the readings log.
+    Returns the tier-1 output folder."""
+    records = stream_table(spark, folder, "metric_records", schemas.RAW_RECORD)
+    readings_log = os.path.join(out, "readings")
+    drain(
+        jobs.start_unpack(
+            records, readings_log, os.path.join(out, "quarantine"), os.path.join(out, "checkpoint-unpack"), DRAIN
+        )
+    )
+    tier1_out = os.path.join(out, "tier1")
+    drain(
+        jobs.start_tier1_from_readings(
+            jobs.readings_log_stream(spark, readings_log),
+            tier1_out,
+            os.path.join(out, "checkpoint-tier1"),
+            DRAIN,
+            window_seconds=window_seconds,
+            grace_seconds=grace_seconds,
+        )
+    )
+    return tier1_out
+
+
 def tier1_aggregation_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Tier 1 continuously from the raw log (30 s windows, 30 s grace)."""
+    """Tier 1 continuously from the raw log (30 s windows, 30 s grace), with
+    rejected records quarantined."""
     out = run_dir(spark, "tier1_aggregation_stream")
-    records = stream_table(spark, folder, "metric_records", schemas.RAW_RECORD)
-    drain(jobs.start_tier1(records, out, os.path.join(out, "checkpoint"), DRAIN))
-    return jobs.current_tier1(spark, out).select(*TIER1_COLUMNS)
+    return jobs.current_tier1(spark, unpacked_tier1(spark, folder, out)).select(*TIER1_COLUMNS)
 
 
 def tier2_aggregation_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,12 +118,10 @@ def tier2_aggregation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aggregator_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """Both tiers as two linked streaming queries: tier 1 publishes its update
-    log, tier 2 follows that log. Each keeps its own checkpoint."""
+    """The aggregator as linked streaming queries: unpack, tier 1 publishing
+    its update log, tier 2 following that log. Each keeps its own checkpoint."""
     out = run_dir(spark, "aggregator_cascade")
-    tier1_out = os.path.join(out, "tier1")
-    records = stream_table(spark, folder, "metric_records", schemas.RAW_RECORD)
-    drain(jobs.start_tier1(records, tier1_out, os.path.join(out, "checkpoint-tier1"), DRAIN))
+    tier1_out = unpacked_tier1(spark, folder, out)
     update_stream = jobs.update_log_stream(spark, os.path.join(tier1_out, "updates"))
     tier2_out = os.path.join(out, "tier2")
     drain(jobs.start_tier2(update_stream, tier2_out, os.path.join(out, "checkpoint-tier2"), DRAIN))
@@ -121,13 +143,7 @@ def hourly_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The long configuration as a streaming cascade: hourly means with 90 s
     grace from the raw log, rolled up into UTC-day means."""
     out = run_dir(spark, "hourly_daily_stream")
-    tier1_out = os.path.join(out, "hourly")
-    records = stream_table(spark, folder, "metric_records", schemas.RAW_RECORD)
-    drain(
-        jobs.start_tier1(
-            records, tier1_out, os.path.join(out, "checkpoint-hourly"), DRAIN, window_seconds=3600, grace_seconds=90
-        )
-    )
+    tier1_out = unpacked_tier1(spark, folder, out, window_seconds=3600, grace_seconds=90)
     update_stream = jobs.update_log_stream(spark, os.path.join(tier1_out, "updates"))
     daily_out = os.path.join(out, "daily")
     drain(

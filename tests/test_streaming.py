@@ -135,3 +135,19 @@ def test_result_tap_counts_every_row_once(spark, data_dir):
     assert tuple(totals) == tuple(want)
     assert _same(spark.read.parquet(passed).select(*schemas.TIER1_UPDATE_COLUMNS[:-1]),
                  log.select(*schemas.TIER1_UPDATE_COLUMNS[:-1]))
+
+
+def test_stream_chain_quarantines_and_aggregates(spark, data_dir):
+    from gaugeline.streaming import runs
+
+    folder = os.path.join(data_dir, "odd")
+    out = run_dir(spark, "t-chain")
+    tier1_out = runs.unpacked_tier1(spark, folder, out)
+    records = read_raw_records(spark, folder)
+    readings, bad = unpack.unpack_records(records)
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("partition", "offset")
+    assert _same(quarantined, bad.select("partition", "offset"))
+    cols = ["deviceId", "metric", "window_start", "timestamp", "count", "value"]
+    got = jobs.current_tier1(spark, tier1_out).select(*cols)
+    want = windows.tier1_means(readings, 30).select(*cols)
+    assert _close(got, want, cols[:-1])
