@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.text import is_valid_utf8
 from gaugeline.functions.time import window_end, window_start
-from gaugeline.operators.unpack import judge_records
+from gaugeline.operators.unpack import check_records
 
 
 
@@ -102,10 +102,10 @@ def records_per_window(records: DataFrame, seconds: int = 30) -> DataFrame:
 
 def ingest_quality(records: DataFrame) -> DataFrame:
     """Per log partition: accepted, empty and rejected records and readings."""
-    judged = judge_records(records)
+    checked = check_records(records)
     accepted = F.col("_accepted")
     size = F.size("_elements")
-    return judged.groupBy("partition").agg(
+    return checked.groupBy("partition").agg(
         F.count("*").alias("records"),
         F.count(F.when(accepted, 1)).alias("accepted"),
         F.count(F.when(accepted & (size == 0), 1)).alias("empty"),

@@ -11,7 +11,7 @@ all objects with
 Extra fields are ignored and ``[]`` is accepted with no readings. Anything else
 rejects the whole message. Payloads are parsed once into Spark's VARIANT type,
 which keeps the JSON type of every field, and elements are checked with
-higher-order functions inside the record's row. A record is therefore judged
+higher-order functions inside the record's row. A record is therefore checked
 in one pass: no explode, regroup and join back.
 """
 
@@ -102,19 +102,19 @@ def elements_accepted(elements: Column) -> Column:
     return F.coalesce(F.forall(elements, _element_ok), F.lit(False))
 
 
-def judge_records(records: DataFrame, payload: str = "payload") -> DataFrame:
+def check_records(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_elements`` and ``_accepted`` to every record."""
-    judged = records.withColumn("_elements", payload_elements(F.col(payload)))
-    return judged.withColumn("_accepted", elements_accepted(F.col("_elements")))
+    checked = records.withColumn("_elements", payload_elements(F.col(payload)))
+    return checked.withColumn("_accepted", elements_accepted(F.col("_elements")))
 
 
-def explode_accepted(judged: DataFrame, keep: list[str]) -> DataFrame:
+def explode_accepted(checked: DataFrame, keep: list[str]) -> DataFrame:
     """One reading row per element of each accepted record, with ``pos``.
 
     Rejected records explode a null array and so yield nothing; no filter is
     needed, which keeps the element array computed once per record.
     """
-    return judged.select(
+    return checked.select(
         *keep, F.posexplode(F.when(F.col("_accepted"), F.col("_elements"))).alias("pos", "_e")
     ).select(
         F.col("_e.deviceId").alias("deviceId"),
@@ -126,16 +126,16 @@ def explode_accepted(judged: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def rejected(judged: DataFrame, keep: list[str]) -> DataFrame:
+def rejected(checked: DataFrame, keep: list[str]) -> DataFrame:
     """The records that were rejected, whole and unchanged."""
-    return judged.where(~F.col("_accepted")).select(*keep)
+    return checked.where(~F.col("_accepted")).select(*keep)
 
 
-def fail_on_rejected(judged: DataFrame, where: list[str]) -> DataFrame:
+def fail_on_rejected(checked: DataFrame, where: list[str]) -> DataFrame:
     """Make the job stop at the first rejected record, naming its position."""
     label = F.concat_ws(" ", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in where])
     guard = F.when(~F.col("_accepted"), F.raise_error(F.concat(F.lit("rejected message at "), label)))
-    return judged.where(guard.isNull())
+    return checked.where(guard.isNull())
 
 
 def unpack_records(
@@ -150,13 +150,13 @@ def unpack_records(
     ``position``, ``record_ts`` and ``payload`` unchanged. With
     ``on_error="fail"`` the job raises at the first rejected record instead.
     """
-    judged = judge_records(records)
+    checked = check_records(records)
     if on_error == "fail":
-        judged = fail_on_rejected(judged, list(position) or ["record_ts"])
+        checked = fail_on_rejected(checked, list(position) or ["record_ts"])
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    readings = explode_accepted(judged, ["record_ts", *position])
-    bad = rejected(judged, [*position, "record_ts", "payload"])
+    readings = explode_accepted(checked, ["record_ts", *position])
+    bad = rejected(checked, [*position, "record_ts", "payload"])
     return readings, bad
 
 
@@ -199,7 +199,7 @@ def rejection_reason(payload: Column) -> Column:
 
 def quarantine_reasons(records: DataFrame) -> DataFrame:
     """Rejected records per log partition and reason, with their time span."""
-    bad = judge_records(records).where(~F.col("_accepted"))
+    bad = check_records(records).where(~F.col("_accepted"))
     return (
         bad.select("partition", "record_ts", rejection_reason(F.col("payload")).alias("reason"))
         .groupBy("partition", "reason")
@@ -212,7 +212,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
 
 
 def split_records(records: DataFrame, position: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Judge every record once and lay readings and rejected records out as
+    """Check every record once and lay readings and rejected records out as
     rows of one table, told apart by ``stage`` (``readings`` or
     ``quarantine``).
 
@@ -221,8 +221,8 @@ def split_records(records: DataFrame, position: tuple[str, ...] = ("partition",
     unchanged. Accepted empty arrays yield no row. Writing this table
     partitioned by ``stage`` produces both outputs in a single pass.
     """
-    judged = judge_records(records)
-    exploded = judged.select(
+    checked = check_records(records)
+    exploded = checked.select(
         *position,
         "record_ts",
         "payload",

@@ -57,19 +57,19 @@ def start_unpack(
     records: DataFrame, readings_out: str, quarantine_out: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
     """Unpack raw records into readings; rejected records go whole to the
-    quarantine. Each micro-batch is judged once and written once per batch id."""
+    quarantine. Each micro-batch is checked once and written once per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = unpack.judge_records(batch).persist()
+        checked = unpack.check_records(batch).persist()
         try:
             write_batch_once(
-                unpack.explode_accepted(judged, ["record_ts", "partition", "offset"]), readings_out, batch_id
+                unpack.explode_accepted(checked, ["record_ts", "partition", "offset"]), readings_out, batch_id
             )
             write_batch_once(
-                unpack.rejected(judged, ["partition", "offset", "record_ts", "payload"]), quarantine_out, batch_id
+                unpack.rejected(checked, ["partition", "offset", "record_ts", "payload"]), quarantine_out, batch_id
             )
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     return _start(records, checkpoint, trigger, foreach_batch=write)
 
@@ -119,8 +119,8 @@ def start_tier1(
 ) -> StreamingQuery:
     """Tier 1 from raw records: unpack, watermark by the grace period, average
     per series window; publish revisions to ``<out>/updates``."""
-    judged = unpack.judge_records(records)
-    readings = unpack.explode_accepted(judged, ["record_ts", "partition", "offset"])
+    checked = unpack.check_records(records)
+    readings = unpack.explode_accepted(checked, ["record_ts", "partition", "offset"])
     return start_tier1_from_readings(
         readings, out, checkpoint, trigger, window_seconds=window_seconds, grace_seconds=grace_seconds
     )

@@ -91,10 +91,10 @@ def test_payload_edge_cases(spark):
         (None, False, None),
     ]
     df = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(cases)], "offset long, payload string")
-    judged = unpack.judge_records(df).select(
+    checked = unpack.check_records(df).select(
         "offset", "_accepted", F.size("_elements").alias("n"), unpack.rejection_reason(F.col("payload")).alias("why")
     ).collect()
-    by_offset = {r.offset: r for r in judged}
+    by_offset = {r.offset: r for r in checked}
     for i, (payload, accepted, n) in enumerate(cases):
         assert by_offset[i]._accepted is accepted, payload
         if accepted:
