@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.time import seconds_between
 from gaugeline.schemas import TIER1_UPDATE_COLUMNS
 from gaugeline.sources.sinks import keep_highest
 
@@ -68,6 +69,19 @@ def update_counts(updates: DataFrame) -> DataFrame:
     )
 
 
+def update_lateness(updates: DataFrame) -> DataFrame:
+    """Per micro-batch: published updates, those published after their
+    window had ended, and the greatest delay past the window end (seconds).
+    A grace period shorter than that delay would have dropped revisions."""
+    after_end = seconds_between("record_ts", "timestamp")
+    return updates.groupBy("batch_id").agg(
+        F.count("*").alias("updates"),
+        F.count(F.when(F.col("record_ts") > F.col("timestamp"), 1)).alias("late_updates"),
+        F.max(after_end).alias("max_delay_s"),
+        F.max("record_ts").alias("last_update"),
+    )
+
+
 def replayed_batches(updates: DataFrame) -> DataFrame:
     """Micro-batches holding more rows than distinct rows (NaN equals NaN)."""
     copies = updates.groupBy(*TIER1_UPDATE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))

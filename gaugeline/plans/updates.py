@@ -76,3 +76,8 @@ def latest_tier1_per_series(spark: SparkSession, folder: str) -> DataFrame:
 def update_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Published revisions against the final count, per series window."""
     return upd.update_counts(read_tier1_updates(spark, folder))
+
+
+def update_lateness_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch, how far tier-1 revisions trail their window end."""
+    return upd.update_lateness(read_tier1_updates(spark, folder))
