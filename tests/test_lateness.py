@@ -32,3 +32,15 @@ def test_gaps_independent_of_bucket(spark, data_dir, bucket):
     ]
     assert a.select(*rounded).exceptAll(b.select(*rounded)).count() == 0
     assert a.count() == b.count()
+
+
+@pytest.mark.parametrize("block", [1, 2])
+def test_running_means_independent_of_block(spark, data_dir, block):
+    from gaugeline.operators import running
+
+    folder = os.path.join(data_dir, "odd")
+    valid = read_readings(spark, folder).where(is_valid_reading())
+    key = ["deviceId", "metric", "window_start", "count", "partition", "offset", "pos"]
+    a = running.running_means(valid, 30, block_seconds=block).select(*key, F.round("value", 6).alias("v"))
+    b = running.running_means(valid, 30, block_seconds=10**6).select(*key, F.round("value", 6).alias("v"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
