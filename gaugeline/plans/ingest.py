@@ -13,7 +13,7 @@ from gaugeline.functions.validity import is_valid_reading
 from gaugeline.operators import ingest, traffic, unpack
 from gaugeline.session import run_dir
 from gaugeline.sources.sinks import append_table, read_or_empty, write_table
-from gaugeline.sources.tables import read_device_messages, read_raw_records, read_readings
+from gaugeline.sources.tables import read_device_messages, read_raw_records, read_readings, spread_over_slots
 
 _RAW_COLUMNS = [f.name for f in schemas.RAW_RECORD.fields]
 _READING_COLUMNS = [f.name for f in schemas.READING.fields]
@@ -81,7 +81,7 @@ def records_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_quality_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted, empty and rejected records and readings per log partition."""
-    return traffic.ingest_quality(read_raw_records(spark, folder))
+    return traffic.ingest_quality(spread_over_slots(read_raw_records(spark, folder)))
 
 
 def unpack_to_tables(
@@ -99,7 +99,7 @@ def unpack_to_tables(
     if on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     path = os.path.join(out, "unpacked")
-    write_table(unpack.split_records(records, position), path, partition_by=["stage"])
+    write_table(unpack.split_records(spread_over_slots(records), position), path, partition_by=["stage"])
     spark = records.sparkSession
     columns = ["deviceId", "metric", "timestamp", "value", "record_ts", *position, "pos"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.READING.fields if f.name in columns)
@@ -155,4 +155,4 @@ def readings_from_payloads(messages: DataFrame) -> DataFrame:
 
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected raw records counted per log partition and rejection reason."""
-    return unpack.quarantine_reasons(read_raw_records(spark, folder))
+    return unpack.quarantine_reasons(spread_over_slots(read_raw_records(spark, folder)))

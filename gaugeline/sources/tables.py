@@ -66,6 +66,20 @@ def stream_declared(
     return reader.parquet(folder)
 
 
+def spread_over_slots(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all task slots when it arrives in fewer splits
+    than the session can run at once.
+
+    For CPU-heavy steps such as JSON parsing. Large inputs already arrive in
+    many splits and pass through untouched, so the extra shuffle is only paid
+    when otherwise most cores would sit idle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings as landed from the raw log, one row per reading."""
     return read_declared(spark, table_path(folder, "readings"), schemas.READING)

@@ -30,6 +30,7 @@ from gaugeline.functions.time import window_start
 from gaugeline.functions.validity import is_valid_reading
 from gaugeline.operators import ingest, unpack, updates, windows
 from gaugeline.sources.sinks import batch_ids, keep_highest, read_or_empty, write_batch_once
+from gaugeline.sources.tables import spread_over_slots
 
 CURRENT_KEY = ["deviceId", "metric", "window_start"]
 TIER2_SCHEMA = (
@@ -60,7 +61,7 @@ def start_unpack(
     quarantine. Each micro-batch is checked once and written once per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = unpack.check_records(batch).persist()
+        checked = unpack.check_records(spread_over_slots(batch)).persist()
         try:
             write_batch_once(
                 unpack.explode_accepted(checked, ["record_ts", "partition", "offset"]), readings_out, batch_id
