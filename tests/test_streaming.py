@@ -151,3 +151,32 @@ def test_stream_chain_quarantines_and_aggregates(spark, data_dir):
     got = jobs.current_tier1(spark, tier1_out).select(*cols)
     want = windows.tier1_means(readings, 30).select(*cols)
     assert _close(got, want, cols[:-1])
+
+
+def test_tier2_stream_ignores_updates_of_closed_windows(spark):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def update(window_s, value, count, record_s, batch):
+        ws = t0 + dt.timedelta(seconds=window_s)
+        return ("d", "m", ws, ws + dt.timedelta(seconds=30), float(value), count, float(value) * count,
+                t0 + dt.timedelta(seconds=record_s), batch)
+
+    # Made-up tier-1 updates, one landed file per micro-batch.
+    batches = [
+        [update(0, 10, 1, 5, 1), update(30, 20, 1, 35, 1)],
+        [update(120, 50, 1, 125, 2)],
+        [update(0, 40, 2, 130, 3), update(120, 70, 2, 131, 3)],
+    ]
+    out = run_dir(spark, "t-tier2-grace")
+    landing, ck = os.path.join(out, "landing"), os.path.join(out, "ck")
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.TIER1_UPDATE).coalesce(1).write.mode("append").parquet(landing)
+        stream = stream_declared(spark, landing, schemas.TIER1_UPDATE, max_files_per_trigger=1)
+        drain(jobs.start_tier2(stream, out, ck, DRAIN, grace_seconds=30))
+    got = sorted(
+        (int((r.window_start - t0.replace(tzinfo=None)).total_seconds()), r.value, r.windows)
+        for r in jobs.current_tier2(spark, out).collect()
+    )
+    # The late revision of [0, 30) arrives when stream time is 125 s: its 60 s
+    # window closed at 60 + 30 = 90 s, so it is ignored. [120, 180) is open.
+    assert got == [(0, 15.0, 2), (120, 70.0, 1)]
