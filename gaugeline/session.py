@@ -30,10 +30,10 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {_CONF} to a shared folder before running jobs that write tables"
         )
-    root = tempfile.mkdtemp(prefix="gaugeline-")
-    spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # spark.checkpoint.dir cannot change in a running session, but the
+    # context's checkpoint folder can; later calls find it there.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeline-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
