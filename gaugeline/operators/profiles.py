@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.text import metric_normal_form, series_key
 from gaugeline.functions.time import seconds_between, window_end, window_start
-from gaugeline.operators.traffic import repeated_candidates
+from gaugeline.operators.dedupe import rows_against_distinct
 from gaugeline.schemas import READING
 
 
@@ -56,27 +56,10 @@ def metric_name_variants(readings: DataFrame) -> DataFrame:
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Per device: rows against distinct rows, for devices with repeats.
 
-    Rows are equal when all columns are; grouping treats null as equal to null
-    and NaN as equal to NaN. Only rows whose 64-bit hash repeats can be
-    copies, so only those are compared column by column; every other row is
-    distinct. A device's distinct rows are its rows minus the candidate rows
-    plus the candidates' distinct rows.
+    Rows are equal when all columns are; null equals null and NaN equals NaN.
+    Only rows whose hash repeats are compared column by column.
     """
-    columns = [f.name for f in READING.fields]
-    copies = (
-        repeated_candidates(readings.select(*columns), columns)
-        .groupBy(*columns)
-        .agg(F.count("*").alias("_n"))
-        .groupBy("deviceId")
-        .agg(F.sum("_n").alias("_cand_rows"), F.count("*").alias("_cand_distinct"))
-        .where(F.col("_cand_rows") > F.col("_cand_distinct"))
-    )
-    totals = readings.groupBy("deviceId").agg(F.count("*").alias("rows"))
-    return copies.join(totals, copies["deviceId"].eqNullSafe(totals["deviceId"])).select(
-        copies["deviceId"],
-        totals["rows"],
-        (totals["rows"] - copies["_cand_rows"] + copies["_cand_distinct"]).alias("distinct_rows"),
-    )
+    return rows_against_distinct(readings, "deviceId", [f.name for f in READING.fields])
 
 
 def clock_skew(valid: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import is_valid_utf8
+from gaugeline.operators.dedupe import repeated_candidates
 from gaugeline.functions.time import window_end, window_start
 from gaugeline.operators.unpack import check_records
 
@@ -22,21 +23,6 @@ def topic_traffic(messages: DataFrame) -> DataFrame:
     )
 
 
-def repeated_candidates(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose ``cols`` may occur more than once.
-
-    A first pass shuffles only a 64-bit hash of ``cols`` per row (aggregated
-    map-side) and keeps the hashes seen twice or more; rows with any other
-    hash are certainly unique. Every repeated value is among the returned
-    rows, and callers group them by the exact columns, so hash collisions
-    cost time, never correctness. Large payloads thus travel through a
-    shuffle only when they are actually repeated.
-    """
-    hashed = df.withColumn("_h", F.xxhash64(*cols))
-    repeated = hashed.groupBy("_h").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_h")
-    return hashed.join(repeated, "_h", "left_semi").drop("_h")
-
-
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Messages (topic and payload bytes) delivered two or more times."""
     present = messages.where(F.col("payload").isNotNull())

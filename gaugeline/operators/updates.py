@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.time import seconds_between
+from gaugeline.operators.dedupe import rows_against_distinct
 from gaugeline.schemas import TIER1_UPDATE_COLUMNS
 from gaugeline.sources.sinks import keep_highest
 
@@ -84,12 +85,8 @@ def update_lateness(updates: DataFrame) -> DataFrame:
 
 def replayed_batches(updates: DataFrame) -> DataFrame:
     """Micro-batches holding more rows than distinct rows (NaN equals NaN)."""
-    copies = updates.groupBy(*TIER1_UPDATE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        copies.groupBy("batch_id")
-        .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("rows") > F.col("distinct_rows"))
-        .select("batch_id", "rows", "distinct_rows")
+    return rows_against_distinct(updates, "batch_id", TIER1_UPDATE_COLUMNS).select(
+        "batch_id", "rows", "distinct_rows"
     )
 
 
