@@ -11,7 +11,7 @@ from gaugeline import schemas
 from gaugeline.operators import updates as upd
 from gaugeline.operators import windows
 from gaugeline.session import run_dir
-from gaugeline.sources.sinks import append_batches_once, merge_current, read_or_empty
+from gaugeline.sources.sinks import append_batches_once, merge_current
 from gaugeline.sources.tables import read_tier1_updates
 
 _COLUMNS = schemas.TIER1_UPDATE_COLUMNS
@@ -35,15 +35,14 @@ def tier1_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_updates_once(updates: DataFrame, log: str) -> DataFrame:
-    """Append updates to the update log, one folder per ``batch_id``.
+    """Append updates to the update log.
 
     A batch id already in the log adds nothing, and each update (series,
     window, count) is written once, so replayed batches leave the log as it
     was. Returns the log as read back.
     """
-    spark = updates.sparkSession
-    append_batches_once(upd.distinct_updates(updates.select(*_COLUMNS)), log)
-    return read_or_empty(spark, log, schemas.TIER1_UPDATE).select(*_COLUMNS)
+    fresh = upd.distinct_updates(updates.select(*_COLUMNS))
+    return append_batches_once(fresh, log).select(*_COLUMNS)
 
 
 def aggregate_sink(spark: SparkSession, folder: str) -> DataFrame:

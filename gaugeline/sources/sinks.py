@@ -100,33 +100,23 @@ def batch_ids(spark: SparkSession, log_path: str) -> list[int]:
     return sorted(int(m.group(1)) for m in map(_BATCH.match, _child_names(spark, log_path)) if m)
 
 
-def append_batches_once(df: DataFrame, log_path: str) -> list[int]:
-    """Append rows carrying a ``batch_id`` column to a batch-partitioned log.
-
-    Batch ids already committed in the log are skipped. The rest are written
-    in one job to a staging folder, then each ``batch_id=<n>`` folder is
-    renamed into place, so no reader ever sees half a batch and a crashed run
-    leaves only staging files behind. Returns the batch ids added.
+def append_batches_once(df: DataFrame, log_path: str) -> DataFrame:
+    """Append rows carrying a ``batch_id`` column to a log, skipping batch ids
+    the log already holds.
+
+    Each call writes one staged folder (``run=<id>``, files sorted by batch
+    id) and renames it into place, so a run's batches appear together or not
+    at all, and the cost is one write and one rename however many batches it
+    holds. Committed batch ids are found by an anti-join against the log's
+    ``batch_id`` column. Returns the log as read back.
     """
     spark = df.sparkSession
-    done = batch_ids(spark, log_path)
     fresh = df
-    if done:
-        committed = spark.createDataFrame([(b,) for b in done], "batch_id bigint")
-        fresh = df.join(committed, "batch_id", "left_anti")
-    staging = os.path.join(log_path, "_staging", uuid.uuid4().hex)
-    fresh.write.mode("errorifexists").partitionBy("batch_id").parquet(staging)
-    added = []
-    fs, _ = _fs(spark, staging)
-    for name in _child_names(spark, staging):
-        m = _BATCH.match(name)
-        if not m:
-            continue
-        _, src = _fs(spark, os.path.join(staging, name))
-        _, dst = _fs(spark, os.path.join(log_path, name))
-        if not fs.exists(dst) and fs.rename(src, dst):
-            added.append(int(m.group(1)))
-    return sorted(added)
+    if path_exists(spark, log_path):
+        done = spark.read.parquet(log_path).select("batch_id").distinct()
+        fresh = df.join(done, "batch_id", "left_anti")
+    _commit(fresh.sortWithinPartitions("batch_id"), os.path.join(log_path, f"run={uuid.uuid4().hex}"))
+    return spark.read.parquet(log_path).select(*df.columns)
 
 
 _VERSION = re.compile(r"^v=(\d+)$")
