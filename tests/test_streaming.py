@@ -4,7 +4,6 @@ and restarts from the checkpoint."""
 import datetime as dt
 import os
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
@@ -21,8 +20,11 @@ DRAIN = {"availableNow": True}
 
 
 def _land_in_chunks(df, landing, chunks, order):
-    """Yield after appending each chunk (by ``order``) to the landing folder."""
-    ranked = df.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy(order)))
+    """Yield after appending each chunk (equal spans of ``order``) to the landing folder."""
+    value = F.unix_micros(order) if dict(df.dtypes)[order] == "timestamp" else F.col(order)
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    span = max(1, -(-(hi - lo + 1) // chunks))
+    ranked = df.withColumn("_chunk", (F.floor((value - F.lit(lo)) / F.lit(span)) + 1).cast("int"))
     for i in range(1, chunks + 1):
         ranked.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(landing)
         yield i
