@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
-from gaugeline.functions.time import window_start
+from gaugeline.functions.time import utc_date, window_start
 from gaugeline.functions.validity import is_valid_reading
 from gaugeline.operators import ingest, unpack, updates, windows
-from gaugeline.sources.sinks import batch_ids, keep_highest, read_or_empty, write_batch_once
+from gaugeline.sources.sinks import batch_ids, keep_highest, path_exists, read_or_empty, write_batch_once
 from gaugeline.sources.tables import spread_over_slots
 
 CURRENT_KEY = ["deviceId", "metric", "window_start"]
@@ -162,7 +162,8 @@ def start_tier2(
 ) -> StreamingQuery:
     """Tier 2 following a tier-1 update stream.
 
-    Per micro-batch: append the updates to ``<out>/tier1_updates``, recompute
+    Per micro-batch: append the updates to ``<out>/tier1_updates`` (by
+    window date, then batch id), recompute
     the tier-2 windows they touch from the current tier-1 rows of just those
     windows, and append the results, stamped with the batch id as revision,
     to ``<out>/tier2_updates``. Stream time (the latest update time seen) is
@@ -194,21 +195,32 @@ def start_tier2(
                     F.unix_micros(window_start("window_start", window_seconds)) + F.lit(size_us)
                 )
                 kept = b.where(outer_end > closes)
-            write_batch_once(kept, tier1_log, batch_id)
+            # The tier-1 log is laid out by window date, then batch id, so each
+            # batch lists and reads only the days it touches.
+            day_col = utc_date("window_start")
+            for (day,) in kept.select(day_col).distinct().collect():
+                write_batch_once(kept.where(day_col == F.lit(day)), _day_folder(tier1_log, day), batch_id)
             touched = kept.select(
                 "deviceId", "metric", window_start("window_start", window_seconds).alias("_outer")
             ).distinct()
             lo = _micros(stats["lo"]) - _micros(stats["lo"]) % size_us
             hi = _micros(stats["hi"]) - _micros(stats["hi"]) % size_us + size_us
-            in_range = read_or_empty(spark, tier1_log, schemas.TIER1_UPDATE).where(
-                (F.unix_micros("window_start") >= F.lit(lo)) & (F.unix_micros("window_start") < F.lit(hi))
-            )
-            current = updates.current_updates(in_range)
-            affected = current.withColumn("_outer", window_start("window_start", window_seconds)).join(
-                touched, ["deviceId", "metric", "_outer"], "left_semi"
-            )
-            rolled = windows.rollup_means(affected.drop("_outer"), window_seconds)
-            write_batch_once(rolled, tier2_log, batch_id)
+            days = [_EPOCH.date() + dt.timedelta(days=d) for d in range(lo // _DAY_US, (hi - 1) // _DAY_US + 1)]
+            folders = [f for f in (_day_folder(tier1_log, day) for day in days) if path_exists(spark, f)]
+            if folders:
+                in_range = (
+                    spark.read.schema(schemas.TIER1_UPDATE)
+                    .option("basePath", tier1_log)
+                    .parquet(*folders)
+                    .select(*schemas.TIER1_UPDATE_COLUMNS)
+                    .where((F.unix_micros("window_start") >= F.lit(lo)) & (F.unix_micros("window_start") < F.lit(hi)))
+                )
+                current = updates.current_updates(in_range)
+                affected = current.withColumn("_outer", window_start("window_start", window_seconds)).join(
+                    touched, ["deviceId", "metric", "_outer"], "left_semi"
+                )
+                rolled = windows.rollup_means(affected.drop("_outer"), window_seconds)
+                write_batch_once(rolled, tier2_log, batch_id)
             newest = stats["newest"] if seen is None else max(seen, stats["newest"])
             write_batch_once(spark.createDataFrame([(newest,)], "stream_time timestamp"), clock, batch_id)
         finally:
@@ -218,6 +230,11 @@ def start_tier2(
 
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+_DAY_US = 86_400 * 1_000_000
+
+
+def _day_folder(log: str, day: dt.date) -> str:
+    return os.path.join(log, f"window_date={day.isoformat()}")
 
 
 def _micros(ts: dt.datetime) -> int:
