@@ -75,6 +75,34 @@ def clock_skew(valid: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delay(readings: DataFrame) -> DataFrame:
+    """Per device: delay from each reading's device time to the broker arrival
+    of the message that carried it (``record_ts`` holds the arrival time).
+
+    The least delay is the device clock's offset plus the fastest transport;
+    ``mean_excess_s`` (mean minus least) is the transport and queueing delay on
+    top of it, so a steady clock offset and a slow path can be told apart.
+    ``readings_ahead`` counts readings that arrived before their device time,
+    which only a clock running ahead explains. Every aggregate is algebraic,
+    so a hot device is combined map-side before the shuffle by device.
+    """
+    delay = seconds_between("record_ts", "timestamp")
+    return (
+        readings.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("deviceId")
+        .agg(
+            F.count("*").alias("readings"),
+            F.min(delay).alias("min_delay_s"),
+            F.avg(delay).alias("avg_delay_s"),
+            F.max(delay).alias("max_delay_s"),
+            F.sum(F.when(delay < 0, 1).otherwise(0)).alias("readings_ahead"),
+            F.min("record_ts").alias("first_arrival"),
+            F.max("record_ts").alias("last_arrival"),
+        )
+        .withColumn("mean_excess_s", F.col("avg_delay_s") - F.col("min_delay_s"))
+    )
+
+
 def consecutive_gaps(
     df: DataFrame, key: str, time_col: str, bucket_seconds: int = 300
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.operators import ingest, traffic, unpack
+from gaugeline.operators import ingest, profiles, traffic, unpack
 from gaugeline.session import run_dir
 from gaugeline.sources.sinks import append_table, read_or_empty, write_table
 from gaugeline.sources.tables import read_device_messages, read_raw_records, read_readings, spread_over_slots
@@ -134,6 +134,16 @@ def message_measures(spark: SparkSession, folder: str) -> DataFrame:
     return readings.select("deviceId", "metric", "timestamp", "value", "record_ts", "pos")
 
 
+def message_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: how long readings take from device time to broker arrival,
+    over the metrics-topic messages that unpack (one row per delivery, so a
+    redelivery counts with its own, later arrival)."""
+    out = run_dir(spark, "message_arrival_delay")
+    records = ingest.message_records(ingest.select_topic(read_device_messages(spark, folder)))
+    readings = unpack_to_tables(records, out, position=())
+    return profiles.arrival_delay(readings)
+
+
 def pack_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings as outbound broker messages, one JSON array per device
     and 5 s interval, written to an outbound folder."""
