@@ -24,6 +24,7 @@ _GAP = re.compile(r"(?<=\S)(?= )")
 #: A space after other white space, where a plain split at spaces would be wrong.
 _WIDE = re.compile(r"\s ")
 _SECTION = 1 << 23
+_LEADS = frozenset(" abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def sections(text: str, size: int = _SECTION) -> Iterator[str]:
@@ -60,7 +61,7 @@ class PieceCache:
         self,
         split_words: Callable[[str], list[str]],
         encode_words: Callable[[list[str]], list[bytes]],
-        limit: int = 500_000,
+        limit: int = 300_000,
     ):
         self._split_words = split_words
         self._encode_words = encode_words
@@ -89,7 +90,8 @@ class PieceCache:
         flat = together.flatten().dictionary_encode()
         counts = together.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
 
-        known = self._known(flat.dictionary.to_pylist()) + self._encode(heads)
+        repeated = np.bincount(flat.indices.to_numpy(), minlength=len(flat.dictionary)) > 1
+        known = self._known(flat.dictionary.to_pylist(), repeated) + self._encode(heads)
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         tokens = np.frombuffer(b"".join(known), "<u4")
         starts = np.cumsum(lengths) - lengths
@@ -107,22 +109,28 @@ class PieceCache:
         per_text = np.bincount(rows, per_section, len(texts)).astype(np.int64)
         return token_array(ids, np.cumsum(per_text))
 
-    def _known(self, pieces: list[str]) -> list[bytes]:
+    def _known(self, pieces: list[str], repeated: np.ndarray) -> list[bytes]:
+        """Ids of distinct pieces. Only those that repeat within a batch are
+        remembered, since most others never come again."""
         if len(self._pieces) > self._limit:
             self._pieces.clear()
-        known = self._pieces
-        fresh = [piece for piece in pieces if piece not in known]
-        known.update(zip(fresh, self._encode([f" {piece}" for piece in fresh])))
-        return [*map(known.__getitem__, pieces)]
+        out = [*map(self._pieces.get, pieces)]
+        fresh = [at for at, ids in enumerate(out) if ids is None]
+        for at, ids in zip(fresh, self._encode([f" {pieces[at]}" for at in fresh])):
+            out[at] = ids
+            if repeated[at]:
+                self._pieces[pieces[at]] = ids
+        return out
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         if len(self._words) > self._limit:
             self._words.clear()
-        known = self._words
-        split = [*map(self._split_words, pieces)]
-        fresh = list(set().union(*split).difference(known))
+        known, split = self._words, self._split_words
+        # A piece of letters alone is one word to every tokenizer.
+        words = [[p] if p[1:].isalpha() and p[0] in _LEADS else split(p) for p in pieces]
+        fresh = list({w for found in words for w in found if w not in known})
         known.update(zip(fresh, self._encode_words(fresh)))
-        return [known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words]) for words in split]
+        return [known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found]) for found in words]
 
 
 #: Where every tokenizer file in use here ends a word inside a piece: before
@@ -149,7 +157,7 @@ def library_cache(path: str) -> PieceCache:
     return PieceCache(_WORD_END.split, LibraryEncoder(path))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Slice Arrow batches so that a text column holds about ``size`` bytes in
     each, or a single row."""
     for batch in batches:
