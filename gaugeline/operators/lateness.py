@@ -35,15 +35,10 @@ def with_stream_time(
     """Add ``stream_time``: the greatest ``time_col`` among rows of the same
     partition whose offset is less than or equal to the row's own."""
     blk = F.expr(f"`{offset_col}` div {int(block)}")
-    # One shuffle by (partition, block) feeds both the in-block running maximum
-    # and the per-block maxima, so the input is evaluated once. Log positions
-    # are never null; saying so up front keeps both branches identical, which
-    # lets Spark reuse that shuffle instead of recomputing the input.
-    d0 = (
-        df.where(F.col(partition_col).isNotNull() & F.col(offset_col).isNotNull())
-        .withColumn("_blk", blk)
-        .repartition(partition_col, "_blk")
-    )
+    # Whole rows are shuffled once, for the running maximum inside each block.
+    # Per-block maxima come from a second, narrow scan and combine before their
+    # shuffle. Rows without a log position share a block of their own.
+    d0 = df.withColumn("_blk", blk)
     within = Window.partitionBy(partition_col, "_blk").orderBy(offset_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -54,10 +49,12 @@ def with_stream_time(
         .agg(F.max(time_col).alias("_bmax"))
         .select(partition_col, "_blk", F.max("_bmax").over(earlier).alias("_prior"))
     )
+    prior = blocks.select(F.col(partition_col).alias("_p"), F.col("_blk").alias("_b"), "_prior")
+    same = F.col(partition_col).eqNullSafe(F.col("_p")) & F.col("_blk").eqNullSafe(F.col("_b"))
     return (
-        d.join(blocks, [partition_col, "_blk"], "left")
+        d.join(prior, same, "left")
         .withColumn("stream_time", F.greatest("_run", "_prior"))
-        .drop("_blk", "_run", "_prior")
+        .drop("_blk", "_run", "_prior", "_p", "_b")
     )
 
 

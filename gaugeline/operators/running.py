@@ -25,7 +25,6 @@ def running_means(readings: DataFrame, seconds: int = TIER1_SECONDS, block_secon
     d0 = (
         readings.withColumn("window_start", window_start("record_ts", seconds))
         .withColumn("_blk", blk)
-        .repartition(*_KEY, "_blk")
     )
     order = Window.partitionBy(*_KEY, "_blk").orderBy("record_ts", "partition", "offset", "pos")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

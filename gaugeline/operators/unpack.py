@@ -48,6 +48,11 @@ def _iso_instant(text: Column) -> Column:
     return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
+def _epoch_instant(seconds: Column) -> Column:
+    """Whole epoch seconds as an instant; null where no timestamp can hold it."""
+    return F.timestamp_micros(F.try_multiply(seconds, F.lit(1_000_000).cast("long")))
+
+
 def _fields(e: Column) -> Column:
     """The four fields of one element as variants (null when not an object)."""
     return F.try_variant_get(e, "$", _FIELDS)
@@ -72,7 +77,7 @@ def _parsed(x: Column) -> Column:
     ts_text = F.try_variant_get(x["t"], "$", "string")
     ts = F.when(
         x["tt"] == "STRING", F.when(ts_text.rlike(ISO_DATETIME), _iso_instant(ts_text))
-    ).when(x["tt"].isin(_INTEGER_TYPES), F.timestamp_seconds(F.try_variant_get(x["t"], "$", "bigint")))
+    ).when(x["tt"].isin(_INTEGER_TYPES), _epoch_instant(F.try_variant_get(x["t"], "$", "bigint")))
     value_ok = _is_number(x["vt"]) | ((x["vt"] == "STRING") & (F.try_variant_get(x["v"], "$", "string") == "NaN"))
     return F.struct(
         F.try_variant_get(x["d"], "$", "string").alias("deviceId"),
@@ -88,11 +93,29 @@ def _element_ok(x: Column) -> Column:
     return F.coalesce(x["labels_ok"] & x["value_ok"] & x["timestamp"].isNotNull(), F.lit(False))
 
 
+def _document(payload: Column) -> Column:
+    """The payload as one JSON value; null if it is malformed.
+
+    The parser stops after the first value, whatever follows. So the payload is
+    parsed as the first of two elements, the second being a hash of it: text
+    after the first value then breaks the array or moves the hash.
+    """
+    tag = F.xxhash64(payload).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), tag, F.lit('"]')))
+
+    def only(pair: Column) -> Column:
+        whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == tag)
+        return F.when(whole, F.get(pair, F.lit(0)))
+
+    # A transform over one element binds the parsed pair, so it is parsed once.
+    return F.get(F.transform(F.array(F.try_variant_get(both, "$", "array<variant>")), only), F.lit(0))
+
+
 def payload_elements(payload: Column) -> Column:
     """Parse a JSON text payload into an array of element structs with
     ``deviceId, metric, timestamp, value`` and their checks; null when the
     payload is not a JSON array."""
-    arr = F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
+    arr = F.try_variant_get(_document(payload), "$", "array<variant>")
     return F.transform(F.transform(F.transform(arr, _fields), _typed), _parsed)
 
 
@@ -177,7 +200,7 @@ def rejection_reason(payload: Column) -> Column:
     """Why a payload is rejected: the first failing check of :data:`REASONS`
     (null for an accepted payload). Meant for rejected records only; it
     parses the payload again."""
-    parsed = F.try_parse_json(payload)
+    parsed = _document(payload)
     arr = F.try_variant_get(parsed, "$", "array<variant>")
     typed = F.transform(arr, lambda e: F.struct(F.schema_of_variant(e).alias("et"), _typed(_fields(e)).alias("x")))
     elements = F.transform(typed, lambda y: F.struct(y["et"].alias("et"), y["x"].alias("x"), _parsed(y["x"]).alias("p")))

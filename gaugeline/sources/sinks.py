@@ -47,6 +47,14 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` if it is absent, so that a stream can follow it before
+    anything has landed. Returns ``path``."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to the table at ``path`` (created on first use)."""
     writer = df.write.mode("append")
@@ -68,7 +76,9 @@ def _commit(df: DataFrame, target: str) -> bool:
     it into place. Readers never see a partial folder (names starting with
     ``_`` are hidden from Spark readers), and an attempt that crashed leaves
     only its staging folder behind. Returns False when ``target`` already
-    exists, i.e. another attempt committed first."""
+    exists, i.e. another attempt committed first; raises when the store refuses
+    the rename for any other reason. The store must rename folders atomically,
+    as HDFS and local disks do."""
     spark = df.sparkSession
     parent, name = os.path.split(target.rstrip("/"))
     staging = os.path.join(parent, "_staging", f"{name}-{uuid.uuid4().hex}")
@@ -77,7 +87,15 @@ def _commit(df: DataFrame, target: str) -> bool:
     df.write.mode("errorifexists").parquet(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, target)
-    return bool(fs.rename(src, dst))
+    moved = bool(fs.rename(src, dst))
+    # Onto an existing folder, some stores refuse and others move inside it.
+    _, inside = _fs(spark, os.path.join(target, os.path.basename(staging)))
+    if moved and fs.exists(inside):
+        fs.rename(inside, src)
+        return False
+    if not moved and not fs.exists(dst):
+        raise OSError(f"could not rename {staging} to {target}")
+    return moved
 
 
 def write_batch_once(df: DataFrame, log_path: str, batch_id: int) -> bool:
@@ -113,10 +131,10 @@ def append_batches_once(df: DataFrame, log_path: str) -> DataFrame:
     spark = df.sparkSession
     fresh = df
     if path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).select("batch_id").distinct()
+        done = spark.read.schema(df.schema).parquet(log_path).select("batch_id").distinct()
         fresh = df.join(done, "batch_id", "left_anti")
     _commit(fresh.sortWithinPartitions("batch_id"), os.path.join(log_path, f"run={uuid.uuid4().hex}"))
-    return spark.read.parquet(log_path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(log_path).select(*df.columns)
 
 
 _VERSION = re.compile(r"^v=(\d+)$")

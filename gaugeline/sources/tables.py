@@ -54,13 +54,10 @@ def stream_declared(
     folder: str,
     schema: T.StructType,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream new parquet files landing in ``folder`` with a fixed schema."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

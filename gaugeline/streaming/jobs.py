@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from gaugeline import schemas
 from gaugeline.functions.time import utc_date, window_start
 from gaugeline.functions.validity import is_valid_reading
 from gaugeline.operators import ingest, unpack, updates, windows
-from gaugeline.sources.sinks import batch_ids, keep_highest, path_exists, read_or_empty, write_batch_once
+from gaugeline.sources.sinks import batch_ids, keep_highest, make_folder, path_exists, read_or_empty, write_batch_once
 from gaugeline.sources.tables import spread_over_slots
 
 CURRENT_KEY = ["deviceId", "metric", "window_start"]
@@ -109,24 +109,6 @@ def _publish(update_log: str):
     return write
 
 
-def start_tier1(
-    records: DataFrame,
-    out: str,
-    checkpoint: str,
-    trigger: dict,
-    *,
-    window_seconds: int = windows.TIER1_SECONDS,
-    grace_seconds: int | None = 30,
-) -> StreamingQuery:
-    """Tier 1 from raw records: unpack, watermark by the grace period, average
-    per series window; publish revisions to ``<out>/updates``."""
-    checked = unpack.check_records(records)
-    readings = unpack.explode_accepted(checked, ["record_ts", "partition", "offset"])
-    return start_tier1_from_readings(
-        readings, out, checkpoint, trigger, window_seconds=window_seconds, grace_seconds=grace_seconds
-    )
-
-
 def start_tier1_from_readings(
     readings: DataFrame,
     out: str,
@@ -250,30 +232,25 @@ def start_result_tap(updates_stream: DataFrame, sink: str, tap: str, checkpoint:
     micro-batch, the row count, NaN rows and the non-NaN value range in ``tap``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        obs = Observation(f"tap_{batch_id}")
+        write_batch_once(batch, sink, batch_id)
+        # Counted from what was committed, so a replay after a crash between
+        # the two writes records the same totals.
+        passed = batch.sparkSession.read.schema(batch.schema).parquet(os.path.join(sink, f"batch_id={batch_id}"))
         finite = F.when(~F.isnan("value"), F.col("value"))
-        observed = batch.observe(
-            obs,
+        totals = passed.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.isnan("value"), 1)).alias("nan_rows"),
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
         )
-        if write_batch_once(observed, sink, batch_id):
-            m = obs.get
-            spark = batch.sparkSession
-            row = spark.createDataFrame(
-                [(batch_id, m["rows"], m["nan_rows"], m["min_value"], m["max_value"])],
-                "batch_id long, rows long, nan_rows long, min_value double, max_value double",
-            )
-            write_batch_once(row, tap, batch_id)
+        write_batch_once(totals, tap, batch_id)
 
     return _start(updates_stream, checkpoint, trigger, foreach_batch=write)
 
 
 def tap_totals(spark: SparkSession, tap: str) -> DataFrame:
     """Totals over every recorded micro-batch of a result tap."""
-    per_batch = spark.read.schema("rows long, nan_rows long, min_value double, max_value double").parquet(tap)
+    per_batch = read_or_empty(spark, tap, "rows long, nan_rows long, min_value double, max_value double")
     return per_batch.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum("nan_rows"), F.lit(0)).cast("long").alias("nan_rows"),
@@ -298,9 +275,9 @@ def current_tier2(spark: SparkSession, out: str) -> DataFrame:
 def readings_log_stream(spark: SparkSession, readings_log: str) -> DataFrame:
     """Follow the readings log written by :func:`start_unpack`."""
     schema = T.StructType(schemas.READING.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.readStream.schema(schema).parquet(readings_log)
+    return spark.readStream.schema(schema).parquet(make_folder(spark, readings_log))
 
 
 def update_log_stream(spark: SparkSession, update_log: str) -> DataFrame:
-    """Follow a tier-1 update log written by :func:`start_tier1`."""
-    return spark.readStream.schema(schemas.TIER1_UPDATE).parquet(update_log)
+    """Follow a tier-1 update log written by :func:`start_tier1_from_readings`."""
+    return spark.readStream.schema(schemas.TIER1_UPDATE).parquet(make_folder(spark, update_log))

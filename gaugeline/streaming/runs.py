@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
 from gaugeline.session import run_dir
+from gaugeline.sources.sinks import read_or_empty
 from gaugeline.sources.tables import check_schema, stream_declared, table_path
 from gaugeline.streaming import jobs
 
@@ -25,7 +26,9 @@ TIER1_COLUMNS = ["deviceId", "metric", "window_start", "timestamp", "value", "co
 def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """Stream table ``name`` of a folder of tables, bound to its schema."""
     check_schema(spark.read.parquet(table_path(folder, name)).schema, schema, name)
-    return stream_declared(spark, folder, schema, file_glob=f"{name}.parquet")
+    # A pattern that matches only this name reads a single file and a folder of
+    # files alike; a plain path would have to be a folder.
+    return stream_declared(spark, os.path.join(folder, f"{name}.parque[t]"), schema)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -41,7 +44,7 @@ def bridge_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     raw_log = os.path.join(out, "raw_log")
     messages = stream_table(spark, folder, "device_messages", schemas.DEVICE_MESSAGE)
     drain(jobs.start_bridge(messages, raw_log, os.path.join(out, "checkpoint"), DRAIN))
-    return spark.read.schema("key string, payload string, record_ts timestamp").parquet(raw_log)
+    return read_or_empty(spark, raw_log, "key string, payload string, record_ts timestamp")
 
 
 def unpack_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +55,7 @@ def unpack_stream(spark: SparkSession, folder: str) -> DataFrame:
     drain(
         jobs.start_unpack(records, readings, os.path.join(out, "quarantine"), os.path.join(out, "checkpoint"), DRAIN)
     )
-    return spark.read.schema(schemas.READING).parquet(readings).select(*[f.name for f in schemas.READING.fields])
+    return read_or_empty(spark, readings, schemas.READING).select(*[f.name for f in schemas.READING.fields])
 
 
 def running_means_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ def _instant(t):
     if isinstance(t, bool):
         return None
     if isinstance(t, int):
-        return t * 1_000_000
+        micros = t * 1_000_000
+        return micros if -(2**63) <= micros < 2**63 else None
     if not isinstance(t, str):
         return None
     m = ISO.match(t)

@@ -88,6 +88,12 @@ def test_payload_edge_cases(spark):
         ('[{"deviceId":"d","metric":"m","timestamp":1704067200,"value":true}]', False, None),
         ('[{"deviceId":["d"],"metric":"m","timestamp":1704067200,"value":1}]', False, None),
         ('[[1], {"deviceId":"d","metric":"m","timestamp":1704067200,"value":1}]', False, None),
+        ("[] xyz", False, None),
+        ("[][1]", False, None),
+        ("[]]", False, None),
+        ('[],"x"', False, None),
+        ('[{"deviceId":"d","metric":"m","timestamp":1704067200,"value":1}] tail', False, None),
+        ('[{"deviceId":"d","metric":"m","timestamp":1704067200000000,"value":1}]', False, None),
         (None, False, None),
     ]
     df = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(cases)], "offset long, payload string")
