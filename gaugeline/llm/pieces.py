@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 _GAP = re.compile(r"(?<=\S)(?= )")
 #: A space after other white space, where a plain split at spaces would be wrong.
 _WIDE = re.compile(r"\s ")
-_SECTION = 1 << 23
+_SECTION = 1 << 22
 _LEADS = frozenset(" abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
@@ -61,7 +61,7 @@ class PieceCache:
         self,
         split_words: Callable[[str], list[str]],
         encode_words: Callable[[list[str]], list[bytes]],
-        limit: int = 300_000,
+        limit: int = 200_000,
     ):
         self._split_words = split_words
         self._encode_words = encode_words
@@ -104,7 +104,8 @@ class PieceCache:
         which[~is_head] = flat.indices.to_numpy()
         sizes = lengths[which]
         before = np.cumsum(sizes) - sizes
-        ids = tokens[np.repeat(starts[which] - before, sizes) + np.arange(int(sizes.sum()))]
+        shift = (starts[which] - before).astype(np.int32)
+        ids = tokens[np.repeat(shift, sizes) + np.arange(int(sizes.sum()), dtype=np.int32)]
         per_section = np.add.reduceat(sizes, at_head) if len(heads) else np.zeros(0, np.int64)
         per_text = np.bincount(rows, per_section, len(texts)).astype(np.int64)
         return token_array(ids, np.cumsum(per_text))
@@ -157,7 +158,7 @@ def library_cache(path: str) -> PieceCache:
     return PieceCache(_WORD_END.split, LibraryEncoder(path))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Slice Arrow batches so that a text column holds about ``size`` bytes in
     each, or a single row."""
     for batch in batches:

@@ -34,7 +34,7 @@ SUPPORT = 3
 #: Share of a value's information that a near term may disclose.
 DISCLOSURE = 0.9
 _WORD = r"\p{L}{4,}+"
-_IP_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _SPANS = "array<struct<start: int, end: int, kind: string, value: string>>"
 
 
