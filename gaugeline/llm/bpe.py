@@ -13,7 +13,7 @@ import functools
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.pieces import PieceCache, small_batches
+from gaugeline.llm.pieces import PieceCache, closed_word, small_batches
 from gaugeline.sources.tables import table_path
 
 SHORT = 48
@@ -77,7 +77,9 @@ class BytePairCodec:
         tokens = np.frombuffer(ids, "<u4").tolist()
         return b"".join(map(self._bytes.__getitem__, tokens)).decode("utf-8", "replace")
 
-    def _split(self, piece: str) -> list[str]:
+    def _split(self, piece: str) -> Sequence[str]:
+        if closed_word(piece):
+            return piece[:-1], piece[-1]
         if self._special and self._special.search(piece):
             return [
                 word

@@ -9,9 +9,10 @@ byte-level and word-end vocabularies alike.
 from __future__ import annotations
 
 import functools
+import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class PieceCache:
 
     def __init__(
         self,
-        split_words: Callable[[str], list[str]],
+        split_words: Callable[[str], Sequence[str]],
         encode_words: Callable[[list[str]], list[bytes]],
         limit: int = 200_000,
     ):
@@ -128,7 +129,7 @@ class PieceCache:
             self._words.clear()
         known, split = self._words, self._split_words
         # A piece of letters alone is one word to every tokenizer.
-        words = [[p] if p[1:].isalpha() and p[0] in _LEADS else split(p) for p in pieces]
+        words = [(p,) if p[1:].isalpha() and p[0] in _LEADS else split(p) for p in pieces]
         fresh = list({w for found in words for w in found if w not in known})
         known.update(zip(fresh, self._encode_words(fresh)))
         return [known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found]) for found in words]
@@ -139,10 +140,23 @@ class PieceCache:
 _WORD_END = regex.compile(r"(?<=\p{L})(?=[.,\n])|(?<=[^\s]\n)(?=\p{L})")
 
 
+def closed_word(piece: str) -> bool:
+    """Whether ``piece`` is letters and then one full stop or comma, the most
+    frequent form after letters alone. Byte-level and word-end vocabularies
+    keep the two apart."""
+    return piece[-1:] in (".", ",") and piece[:1] in _LEADS and piece[1:-1].isalpha()
+
+
+def _split_words(piece: str) -> Sequence[str]:
+    return (piece[:-1], piece[-1]) if closed_word(piece) else _WORD_END.split(piece)
+
+
 class LibraryEncoder:
     """A tokenizer file as the tokenizers library reads it."""
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -155,7 +169,7 @@ class LibraryEncoder:
 @functools.lru_cache(maxsize=2)
 def library_cache(path: str) -> PieceCache:
     """This process's cache for a tokenizer file."""
-    return PieceCache(_WORD_END.split, LibraryEncoder(path))
+    return PieceCache(_split_words, LibraryEncoder(path))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
