@@ -36,8 +36,10 @@ GRACE = 30
 
 def _write_dated(df: DataFrame, path: str, schema: str) -> DataFrame:
     """Write a tier table partitioned by the UTC date of ``window_start`` (so
-    readers of a day prune the rest) and return it read back."""
-    write_table(df.withColumn("window_date", utc_date("window_start")), path, partition_by=["window_date"])
+    readers of a day prune the rest) and return it read back. Rows of a day are
+    brought together first, so its files do not multiply with the tasks."""
+    dated = df.withColumn("window_date", utc_date("window_start")).hint("rebalance", "window_date")
+    write_table(dated, path, partition_by=["window_date"])
     columns = [c.split()[0] for c in schema.split(", ")]
     return df.sparkSession.read.schema(f"{schema}, window_date date").parquet(path).select(*columns)
 

@@ -75,3 +75,15 @@ EVENT = T.StructType(
 
 #: Columns of a published tier-1 update, in table order.
 TIER1_UPDATE_COLUMNS = [f.name for f in TIER1_UPDATE.fields]
+
+#: A tier-2 mean: one row per series and long window, over ``windows`` short ones.
+TIER2_MEAN = T.StructType(
+    [
+        T.StructField("deviceId", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("windows", T.LongType()),
+    ]
+)

@@ -32,6 +32,12 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def records_to_kafka(records: DataFrame) -> DataFrame:
+    """Raw records -> Kafka rows: the device key and the payload as they are.
+    The broker gives each row its partition, offset and time."""
+    return records.select("key", F.col("payload").alias("value"))
+
+
 def read_kafka_records(
     spark: SparkSession, bootstrap: str, topic: str, *, stream: bool = True, starting: str = "earliest"
 ) -> DataFrame:
@@ -61,11 +67,28 @@ def updates_from_kafka(rows: DataFrame) -> DataFrame:
     return rows.select(parsed.alias("_u")).select("_u.*")
 
 
+def rollups_to_kafka(rollups: DataFrame) -> DataFrame:
+    """Tier-2 means -> Kafka rows, keyed by series window like the updates."""
+    key = F.to_json(F.struct("deviceId", "metric", "window_start"), JSON_OPTIONS)
+    value = F.to_json(F.struct(*schemas.TIER2_MEAN.names), JSON_OPTIONS)
+    return rollups.select(key.alias("key"), value.alias("value"))
+
+
+def rollups_from_kafka(rows: DataFrame) -> DataFrame:
+    """Kafka rows written by :func:`rollups_to_kafka` -> tier-2 means."""
+    parsed = F.from_json(F.col("value").cast("string"), schemas.TIER2_MEAN, JSON_OPTIONS)
+    return rows.select(parsed.alias("_r")).select("_r.*")
+
+
 def write_updates_kafka(updates: DataFrame, bootstrap: str, topic: str) -> None:
     """Publish a batch of tier-1 updates to a Kafka topic."""
+    write_kafka(updates_to_kafka(updates), bootstrap, topic)
+
+
+def write_kafka(rows: DataFrame, bootstrap: str, topic: str) -> None:
+    """Publish a batch of Kafka rows, as the functions above make them."""
     (
-        updates_to_kafka(updates)
-        .write.format("kafka")
+        rows.write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap)
         .option("topic", topic)
         .save()
