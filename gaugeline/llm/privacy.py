@@ -2,13 +2,16 @@
 
 Patterns find addresses and numbers. Removing these is not enough where the
 words around them identify the same person again. So the corpus is asked how
-much each word near a protected value says about that value: how many documents
-have both, against how many have the word at all. Words that carry nearly all
-the information of the value itself are removed along with it.
+much each word of a text with a protected value says about that value: how many
+texts have both, against how many have the word at all. Words that carry nearly
+all the information of the value itself are removed along with it, wherever
+they stand in the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +30,17 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 #: What takes the place of a span. Terms are generalised to a neutral mark.
 MARKS = {kind: f"<{kind}>" for kind in (*KINDS, "term")}
-#: Characters on either side of a value in which terms count as near it.
-REACH = 60
-#: Distinct texts in which a term must stand near the same value.
+#: Distinct texts in which a term must stand with the same value.
 SUPPORT = 3
-#: Share of a value's information that a near term may disclose.
+#: Share of a value's information that a term may disclose.
 DISCLOSURE = 0.9
-_WORD = r"\p{L}{4,}+"
+# Terms are words of any length, in group 1. Chinese characters are written
+# without spaces, so each one makes a term with the one after it, if any.
+# Particles such as "at" are no names: a short term counts only if it is written
+# like a name somewhere, with a capital or in letters that have no cases.
+_WORD = r"[\p{L}&&\P{IsHan}]++"
+_TERM = rf"(?=(\p{{IsHan}}{{1,2}}+|{_WORD}))(?:\p{{IsHan}}|{_WORD})"
+_LIKE_NAME = r"^(?:\p{L}{4}|\P{Ll})"
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _SPANS = "array<struct<start: int, end: int, kind: string, value: string>>"
 
@@ -93,40 +100,66 @@ def _in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: F.struct(s["start"], s["end"], s["kind"], s["value"])).cast(_SPANS)
 
 
-def _near_terms(held: DataFrame) -> DataFrame:
-    """``(key, digest, entity, term, start, end)`` for words near each span."""
-    near = held.select("key", "text", F.xxhash64("text").alias("digest"), F.explode("spans").alias("s"))
-    after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(REACH))
-    first = F.greatest(F.col("s.start") - REACH, F.lit(0))
-    before = F.substring(F.col("text"), first + 1, F.col("s.start") - first)
-    sides = F.array(
-        F.struct(first.alias("at"), before.alias("words")), F.struct(F.col("s.end").alias("at"), after.alias("words"))
-    )
-    rows = near.select("key", "digest", F.xxhash64("s.kind", "s.value").alias("entity"), F.explode(sides).alias("side"))
-    rows = rows.select("key", "digest", "entity", "side.at", F.explode(matches(F.col("side.words"), _WORD, "term")).alias("w"))
-    return rows.select(
-        "key", "digest", "entity", F.lower("w.value").alias("term"),
-        (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"), "w.value",
-    )
+def _terms(texts: DataFrame) -> DataFrame:
+    """``(digest, word, term)`` for the words outside the spans of each text. A
+    term repeats where a text has it in several spellings, or has copies."""
+    outside = _replaced(F.col("text"), F.col("spans"), lambda kind: F.lit(" "))
+    words = F.array_distinct(F.regexp_extract_all(outside, F.lit(_TERM), F.lit(1)))
+    return texts.select("digest", F.explode(words).alias("word")).withColumn("term", F.lower("word"))
+
+
+def _term_spans(text: Column, terms: Column) -> Column:
+    """Spans of every occurrence of ``terms`` in a whole text."""
+    found = [F.regexp_extract_all(text, F.lit(_TERM), F.lit(group)).alias(name) for group, name in enumerate(("read", "value"))]
+    parts = F.arrays_zip(F.split(text, _TERM, -1).alias("before"), *found)
 
+    def add(done: Column, part: Column) -> Column:
+        start = done["at"] + F.length(part["before"])
+        span = F.struct(
+            start.alias("start"), (start + F.length(part["value"])).alias("end"), F.lit("term").alias("kind"),
+            part["value"].alias("value"),
+        )
+        out = F.when(F.array_contains(terms, F.lower(part["value"])), F.concat(done["out"], F.array(span)))
+        after = start + F.coalesce(F.length(part["read"]), F.lit(0))
+        return F.struct(after.alias("at"), F.coalesce(out, done["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("out"))
+    return F.aggregate(parts, start, add, lambda done: done["out"])
 
-def disclosing_terms(near: DataFrame, texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+
+def disclosing_terms(
+    held: DataFrame, texts: DataFrame, path: str, support: int = SUPPORT, disclosure: float = DISCLOSURE
+) -> DataFrame:
     """``(entity, term)`` where the term discloses the entity.
 
     The pointwise mutual information of both, over the information content of
-    the entity, is the share that the term gives away. Copies of a text count
-    once on the side of the pair, and every document counts for the term.
+    the entity, is the share that the term gives away. It reaches
+    ``disclosure`` if the term is in no more than ``most`` texts. Copies of a
+    text count once on the side of the pair, and every document counts for the
+    term. ``held`` are the texts with entities; ``path`` is a new folder for the
+    pairs that these texts alone do not rule out.
     """
-    pairs = near.select("entity", "term", "digest").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
-    pairs = pairs.where(F.col("both") >= support)
-    entities = near.select("entity", "digest").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    counts = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    mentions = held.select("digest", F.explode(_entities()).alias("entity")).distinct()
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
     total = texts.agg(F.count("*").alias("n_all"))
-    known = pairs.join(entities, "entity").join(counts, "term").join(F.broadcast(total))
-    shared = F.log2(F.col("both") * F.col("n_all") / (F.col("n_entity") * F.col("n_term")))
-    content = F.log2(F.col("n_all") / F.col("n_entity"))
-    return known.where((content > 0) & (shared >= disclosure * content)).select("entity", "term")
+    words = _terms(held).groupBy("digest", "term").agg(F.max(F.col("word").rlike(_LIKE_NAME)).alias("name"))
+    pairs = words.join(mentions.join(entities.select("entity"), "entity"), "digest")
+    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.max("name").alias("name"))
+    pairs = pairs.where(F.col("name") & (F.col("both") >= support))
+    most = F.col("both") * F.pow(F.col("n_all") / F.col("n_entity"), F.lit(1 - disclosure))
+    known = pairs.join(entities, "entity").join(F.broadcast(total)).where("n_all > n_entity")
+    least = words.groupBy("term").agg(F.count("*").alias("n_held"))
+    known = known.select("entity", "term", most.alias("most")).join(least, "term").where("n_held <= most")
+    known.select("entity", "term", "most").write.parquet(path)
+    known = held.sparkSession.read.parquet(path)
+    # Only words of these pairs are counted in all texts.
+    counts = _terms(texts.withColumn("digest", F.col("key"))).join(known.select("term").distinct(), "term", "left_semi")
+    counts = counts.groupBy("term").agg(F.count_distinct("digest").alias("n_term"))
+    return known.join(counts, "term").where("n_term <= most").select("entity", "term")
+
+
+def _entities() -> Column:
+    return F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"]))
 
 
 def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -134,8 +167,8 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
     struct, its text, and all spans that :func:`sanitised` would replace.
 
     A null text has no spans. Repeated rows give repeated results, and columns
-    of any name are safe inside ``row``. Terms are looked for near protected
-    values only, where they stand in for them; elsewhere they stay.
+    of any name are safe inside ``row``. A term is replaced throughout the texts
+    that hold the value it discloses; in other texts it stays.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "privacy")
@@ -143,27 +176,23 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = docs.select(F.struct("*").alias("row")).withColumn("spans", personal_spans(text))
     rows = rows.withColumn("private", F.size("spans").cast("boolean").cast("int"))
     rows.withColumn("key", F.monotonically_increasing_id()).write.partitionBy("private").parquet(path)
-    found = spark.read.parquet(path).withColumn("text", text)
+    found = spark.read.parquet(path).withColumn("text", text).withColumn("digest", F.xxhash64("text"))
     held = found.where("private = 1")
-    near = _near_terms(held)
-    flagged = near.join(disclosing_terms(near, found), ["entity", "term"])
-    spans = flagged.select("key", F.struct("start", "end", F.lit("term").alias("kind"), "value").alias("s"))
-    terms = spans.groupBy("key").agg(F.collect_set("s").cast(_SPANS).alias("terms"))
+    disclosing = disclosing_terms(held, found, run_dir(spark, "privacy"))
+    flagged = held.select("key", F.explode(_entities()).alias("entity")).join(disclosing, "entity")
+    terms = flagged.groupBy("key").agg(F.collect_set("term").alias("terms"))
+    terms = held.join(terms, "key", "left").withColumn("terms", F.when(F.size("terms") > 0, _term_spans(F.col("text"), F.col("terms"))))
     outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    more = held.join(terms, "key", "left").select(
+    more = terms.select(
         "row", "text", F.coalesce(_in_order(F.concat("spans", outside)), "spans").alias("spans")
     )
     return found.where("private = 0").select("row", "text", "spans").unionAll(more)
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by the mark of its kind. Where spans
-    overlap, the first one's mark stands for both."""
-    marks = F.create_map(*[F.lit(x) for pair in MARKS.items() for x in pair])
-
+def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
     def add(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        written = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, marks[span["kind"]])).otherwise(done["out"])
+        written = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, mark(span["kind"]))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), written.alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
@@ -171,6 +200,13 @@ def sanitised(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
+def sanitised(text: Column, spans: Column) -> Column:
+    """``text`` with each span replaced by the mark of its kind. Where spans
+    overlap, the first one's mark stands for both."""
+    marks = F.create_map(*[F.lit(x) for pair in MARKS.items() for x in pair])
+    return _replaced(text, spans, lambda kind: marks[kind])
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 

@@ -76,6 +76,17 @@ def test_terms_that_disclose_are_replaced(spark):
     assert "note 7 from nobody today again" in texts and len(texts) == 45
 
 
+def test_terms_are_replaced_in_the_whole_text(spark):
+    # Made up for the test: names far from the address that they always come with.
+    fill = "some words between " * 10
+    rows = [(f"Kim wrote. {fill} q@x.org {fill}{i} KIM, 我是王伟。", i) for i in range(4)]
+    rows += [(f"wrote. {fill} 我是。 {i}", i) for i in range(40)]
+    found = privacy.find_private(spark.createDataFrame(rows, "text string, key int"))
+    texts = {r.t for r in found.select(privacy.sanitised(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert f"<term> wrote. {fill} <email> {fill}2 <term>, 我<term>。" in texts
+    assert f"wrote. {fill} 我是。 7" in texts and len(texts) == 44
+
+
 def test_repeated_words():
     assert quality_rules.repeated_words(b"a b c x a b c".split()) == 6
     assert quality_rules.repeated_words(b"a a a a".split()) == 4
