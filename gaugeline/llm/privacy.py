@@ -135,13 +135,12 @@ def disclosing_terms(
     The pointwise mutual information of both, over the information content of
     the entity, is the share that the term gives away. It reaches
     ``disclosure`` if the term is in no more than ``most`` texts. Copies of a
-    text count once on the side of the pair, and every document counts for the
-    term. ``held`` are the texts with entities; ``path`` is a new folder for the
+    text count once throughout. ``held`` are the texts with entities; ``path`` is a new folder for the
     pairs that these texts alone do not rule out.
     """
     mentions = held.select("digest", F.explode(_entities()).alias("entity")).distinct()
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
-    total = texts.agg(F.count("*").alias("n_all"))
+    total = texts.agg(F.count_distinct("digest").alias("n_all"))
     words = _terms(held).groupBy("digest", "term").agg(F.max(F.col("word").rlike(_LIKE_NAME)).alias("name"))
     pairs = words.join(mentions.join(entities.select("entity"), "entity"), "digest")
     pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.max("name").alias("name"))
@@ -153,7 +152,7 @@ def disclosing_terms(
     known.select("entity", "term", "most").write.parquet(path)
     known = held.sparkSession.read.parquet(path)
     # Only words of these pairs are counted in all texts.
-    counts = _terms(texts.withColumn("digest", F.col("key"))).join(known.select("term").distinct(), "term", "left_semi")
+    counts = _terms(texts).join(known.select("term").distinct(), "term", "left_semi")
     counts = counts.groupBy("term").agg(F.count_distinct("digest").alias("n_term"))
     return known.join(counts, "term").where("n_term <= most").select("entity", "term")
 

@@ -87,6 +87,14 @@ def test_terms_are_replaced_in_the_whole_text(spark):
     assert f"wrote. {fill} 我是。 7" in texts and len(texts) == 44
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    # Made up for the test: a name in three texts, one of them stored 40 times.
+    rows = [(f"note {i} from Quillfeather at q@x.org",) for i in [0, 1, *[2] * 40]] + [(f"note {i} at noon",) for i in range(200)]
+    found = privacy.find_private(spark.createDataFrame(rows, "text string"))
+    texts = [r.t for r in found.select(privacy.sanitised(F.col("text"), F.col("spans")).alias("t")).collect()]
+    assert len(texts) == 242 and not any("Quillfeather" in t for t in texts)
+
+
 def test_repeated_words():
     assert quality_rules.repeated_words(b"a b c x a b c".split()) == 6
     assert quality_rules.repeated_words(b"a a a a".split()) == 4
