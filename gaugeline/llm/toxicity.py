@@ -48,13 +48,15 @@ class Transducer:
     """Rewrites marked symbols while an opening symbol is in force.
 
     ``opens`` starts a span of ``reach`` further symbols, in which each symbol
-    of ``marks`` is written as ``<prefix> <symbol>``.
+    of ``marks`` is written as ``<prefix> <symbol>``. A ``backward`` one reads
+    from the end of the clause, so that a symbol is marked before its opening.
     """
 
     opens: str
     prefix: str
     marks: frozenset[str]
     reach: int
+    backward: bool = False
 
     def step(self, state: int, symbol: str) -> tuple[int, str]:
         if symbol == self.opens:
@@ -62,22 +64,34 @@ class Transducer:
         out = f"{self.prefix} {symbol}" if state and symbol in self.marks else symbol
         return max(0, state - 1), out
 
+    def rewrite(self, symbols: list[str]) -> list[str]:
+        state, written = 0, []
+        for symbol in symbols:
+            state, out = self.step(state, symbol)
+            written.append(out)
+        return written
+
 
 @dataclass
 class Grammar:
-    """The composition of transducers: each reads what the one before wrote."""
+    """The composition of transducers: each reads what the one before wrote,
+    and backward ones come first."""
 
     machines: tuple[Transducer, ...]
     _arcs: dict = field(default_factory=dict)
 
     def read(self, symbols: list[str]) -> Counter:
         """How often each match comes out of one clause."""
-        state, found = (0,) * len(self.machines), Counter()
+        for machine in self.machines:
+            if machine.backward:
+                symbols = machine.rewrite(symbols[::-1])[::-1]
+        forward = [machine for machine in self.machines if not machine.backward]
+        state, found = (0,) * len(forward), Counter()
         for symbol in symbols:
             arc = self._arcs.get((state, symbol))
             if arc is None:
                 after, out = [], symbol
-                for machine, at in zip(self.machines, state):
+                for machine, at in zip(forward, state):
                     at, out = machine.step(at, out)
                     after.append(at)
                 arc = self._arcs[state, symbol] = tuple(after), out
@@ -90,6 +104,8 @@ _HARM = ("insult", "threat")
 _AIMED = tuple(f"aimed {x}" for x in _HARM)
 _OPEN = (*_HARM, *_AIMED)
 GRAMMAR = (
+    # "I will kill you": the target of a threat mostly follows it.
+    Transducer("target", "aimed", frozenset({"threat"}), 4, backward=True),
     Transducer("target", "aimed", frozenset(_HARM), 4),
     Transducer("negation", "negated", frozenset(_OPEN), 3),
     Transducer("report", "quoted", frozenset(_OPEN), 1000),

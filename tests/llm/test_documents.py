@@ -129,6 +129,19 @@ def test_grammar_composes_targets_negation_and_reports():
     assert grammar.read(["report", "target", "insult"])["quoted aimed insult"] == 1
 
 
+def _found(text):
+    values = toxicity.ToxicityModel([]).matches(text)
+    return {kind: round(np.expm1(value)) for kind, value in zip(toxicity.MATCHES, values) if value}
+
+
+def test_threats_are_aimed_in_either_word_order():
+    # Made-up threats.
+    assert _found("I will kill you") == _found("You I will kill") == {"aimed threat": 1}
+    assert _found("you know we will destroy you") == {"aimed threat": 1}
+    assert _found("I would never ever hurt any of you") == {"negated aimed threat": 1}
+    assert _found("frosts kill the young plants") == {}
+
+
 def test_toxicity_learns_words_it_was_not_given():
     rng = np.random.default_rng(4)
     clean = [(_prose(rng, 30), 0) for _ in range(60)]
