@@ -38,7 +38,9 @@ WORDS = {
     "negation": "not never no isn't aren't nicht kein keine nie pas jamais ne nunca jamás",
     "report": "said says wrote claimed quoted sagte schrieb behauptete dit écrit affirmait dijo escribió afirmó",
 }
-_CLAUSE = re.compile(r"[.,;:!?\n]+")
+#: A line break after a comma or colon does not end the sentence.
+_SENTENCE = re.compile(r"[.;!?]+|(?<![,:\s])\s*\n")
+_CLAUSE = re.compile(r"[,:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _STEMS = range(4, 8)
 
@@ -185,14 +187,25 @@ class ToxicityModel:
             found = "insult" if self._stems and not self._stems.isdisjoint(_stems(word)) else "word"
         return found
 
+    def _read(self, sentence: str) -> Counter:
+        """Matches in all clauses. After a clause with a reporting verb, the
+        rest of the sentence is reported too: "she wrote: ..."."""
+        found, report = Counter(), []
+        for clause in _CLAUSE.split(sentence):
+            symbols = [*report, *map(self._symbol, _WORD.findall(clause))]
+            found += self._grammar.read(symbols)
+            if "report" in symbols:
+                report = ["report"]
+        return found
+
     def matches(self, text: str | None) -> list[float]:
         """Logarithm of one plus the number of matches of each kind."""
         text = (text or "").lower()
         found: Counter = Counter()
         if next(self._harmful.iter(text), None) is not None:
-            for clause in _CLAUSE.split(text):
-                if next(self._harmful.iter(clause), None) is not None:
-                    found += self._grammar.read([*map(self._symbol, _WORD.findall(clause))])
+            for sentence in _SENTENCE.split(text):
+                if next(self._harmful.iter(sentence), None) is not None:
+                    found += self._read(sentence)
         return [math.log1p(found[kind]) for kind in MATCHES]
 
     def score(self, text: str | None) -> float:

@@ -142,6 +142,14 @@ def test_threats_are_aimed_in_either_word_order():
     assert _found("frosts kill the young plants") == {}
 
 
+def test_reports_reach_over_commas_and_colons():
+    # Made-up insults.
+    for text in ("She wrote: you are an idiot", "He said, you are an idiot.", "He said to her,\nwell, you are an idiot"):
+        assert _found(text) == {"quoted aimed insult": 1}
+    assert _found("She wrote a letter. You are an idiot") == {"aimed insult": 1}
+    assert _found("Well, you are an idiot") == {"aimed insult": 1}
+
+
 def test_toxicity_learns_words_it_was_not_given():
     rng = np.random.default_rng(4)
     clean = [(_prose(rng, 30), 0) for _ in range(60)]
