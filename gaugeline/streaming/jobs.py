@@ -5,8 +5,9 @@ Each ``start_*`` function wires a streaming query and returns the started
 ``DataStreamWriter.trigger`` (for example ``{"processingTime": "10 seconds"}``
 in production, ``{"availableNow": True}`` to drain what has landed).
 
-Tier 1 aggregates in update mode behind a watermark equal to the grace period:
-every micro-batch appends the revised means of the windows it changed to the
+Tier 1 drops late readings by each log partition's own clock, which it keeps
+from batch to batch, so how files fall into micro-batches does not matter.
+Every micro-batch appends the revised means of the windows it changed to the
 update log, once per batch id. The current tier-1 table is a view of that log
 (the highest revision per series window), so a micro-batch costs its own size,
 never the table's. Tier 2 follows the update log as a file stream; each
@@ -26,9 +27,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
-from gaugeline.functions.time import utc_date, window_start
+from gaugeline.functions.time import utc_date, window_end, window_start
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.operators import ingest, unpack, updates, windows
+from gaugeline.operators import ingest, lateness, unpack, updates, windows
 from gaugeline.sources.sinks import batch_ids, keep_highest, make_folder, path_exists, read_or_empty, write_batch_once
 from gaugeline.sources.tables import spread_over_slots
 
@@ -75,11 +76,9 @@ def start_unpack(
     return _start(records, checkpoint, trigger, foreach_batch=write)
 
 
-def _tier1_updates(readings: DataFrame, window_seconds: int, grace_seconds: int | None) -> DataFrame:
+def _tier1_updates(readings: DataFrame, window_seconds: int) -> DataFrame:
     """Streaming tier-1 aggregation emitting count, sum, mean and latest record
     time per series window."""
-    if grace_seconds is not None:
-        readings = readings.withWatermark("record_ts", f"{grace_seconds} seconds")
     w = F.window("record_ts", f"{window_seconds} seconds")
     return readings.groupBy("deviceId", "metric", w.alias("w")).agg(
         F.count(F.lit(1)).alias("count"),
@@ -109,6 +108,51 @@ def _publish(update_log: str):
     return write
 
 
+PARTIAL_SCHEMA = "deviceId string, metric string, window_start timestamp, count bigint, sum double, record_ts timestamp"
+
+
+def _publish_on_time(out: str, window_seconds: int, grace_seconds: int):
+    """foreachBatch body: add the readings that are not late to their windows.
+
+    ``<out>/partials`` holds each batch's counts and sums by window date, so a
+    batch reads only the days it touches; ``<out>/clock`` holds the greatest
+    record time of every log partition.
+    """
+    partials, clock = os.path.join(out, "partials"), os.path.join(out, "clock")
+    key = CURRENT_KEY
+    totals = [F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.max("record_ts").alias("record_ts")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        b = batch.select("deviceId", "metric", "value", "record_ts", "partition", "offset").persist()
+        done = [n for n in batch_ids(spark, clock) if n < batch_id]
+        seen = spark.read.parquet(os.path.join(clock, f"batch_id={max(done)}")) if done else None
+        kept = lateness.drop_late(b, window_seconds=window_seconds, grace_seconds=grace_seconds, clock=seen)
+        rows = kept.select(
+            "deviceId", "metric", window_start("record_ts", window_seconds).alias("window_start"),
+            F.lit(1).alias("count"), F.col("value").alias("sum"), "record_ts",
+        )
+        part = rows.groupBy(*key).agg(*totals).persist()
+        try:
+            day_col = utc_date("window_start")
+            days = [day for (day,) in part.select(day_col).distinct().collect()]
+            for day in days:
+                write_batch_once(part.where(day_col == F.lit(day)), _day_folder(partials, day), batch_id)
+            if days:
+                log = spark.read.schema(f"{PARTIAL_SCHEMA}, batch_id bigint").option("basePath", partials)
+                log = log.parquet(*[_day_folder(partials, day) for day in days]).where(F.col("batch_id") <= batch_id)
+                revised = log.join(part.select(*key), key, "left_semi").groupBy(*key).agg(*totals)
+                revised = revised.withColumn("timestamp", window_end("window_start", window_seconds))
+                revised = revised.withColumn("value", F.col("sum") / F.col("count")).withColumn("batch_id", F.lit(batch_id))
+                write_batch_once(revised.select(*schemas.TIER1_UPDATE_COLUMNS), os.path.join(out, "updates"), batch_id)
+            write_batch_once(lateness.partition_clock(b, seen), clock, batch_id)
+        finally:
+            part.unpersist()
+            b.unpersist()
+
+    return write
+
+
 def start_tier1_from_readings(
     readings: DataFrame,
     out: str,
@@ -118,9 +162,14 @@ def start_tier1_from_readings(
     window_seconds: int = windows.TIER1_SECONDS,
     grace_seconds: int | None = 30,
 ) -> StreamingQuery:
-    """Tier 1 from a stream of readings (valid ones only are aggregated).
-    With ``grace_seconds=None`` no window ever closes."""
-    agg = _tier1_updates(readings.where(is_valid_reading()), window_seconds, grace_seconds)
+    """Tier 1 from a stream of readings (valid ones only are aggregated), which
+    come in the order of their offsets. With ``grace_seconds=None`` no window
+    ever closes."""
+    valid = readings.where(is_valid_reading())
+    if grace_seconds is not None:
+        write = _publish_on_time(out, window_seconds, grace_seconds)
+        return _start(valid, checkpoint, trigger, foreach_batch=write)
+    agg = _tier1_updates(valid, window_seconds)
     write = _publish(os.path.join(out, "updates"))
     return _start(agg, checkpoint, trigger, foreach_batch=write, mode="update")
 

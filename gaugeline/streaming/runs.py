@@ -72,8 +72,8 @@ def running_means_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_data_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings stream with a 30 s watermark before 30 s windows; late
-    readings of closed windows are dropped."""
+    """Readings stream into 30 s windows with 30 s grace; late readings of
+    closed windows are dropped."""
     out = run_dir(spark, "late_data_stream")
     readings = stream_table(spark, folder, "readings", schemas.READING)
     drain(jobs.start_tier1_from_readings(readings, out, os.path.join(out, "checkpoint"), DRAIN, grace_seconds=30))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.operators import ingest as ingest_ops
-from gaugeline.operators import unpack, updates, windows
+from gaugeline.operators import lateness, unpack, updates, windows
 from gaugeline.functions.validity import is_valid_reading
 from gaugeline.session import run_dir
 from gaugeline.sources.tables import read_device_messages, read_raw_records, read_readings, read_tier1_updates
@@ -110,6 +110,21 @@ def test_watermark_drops_rows_of_closed_windows(spark):
     assert got == [(0, 15.0, 2), (30, 50.0, 1), (60, 70.0, 1)]
 
 
+def test_late_readings_drop_alike_in_any_batch_split(spark, data_dir):
+    readings = read_readings(spark, os.path.join(data_dir, "sf0.001"))
+    cols = ["deviceId", "metric", "window_start", "timestamp", "count", "value"]
+    valid = readings.where(is_valid_reading())
+    want = windows.tier1_means(lateness.drop_late(valid, window_seconds=30, grace_seconds=30), 30).select(*cols)
+    assert want.agg(F.sum("count")).first()[0] < valid.count()
+    for chunks in (1, 3):
+        out = run_dir(spark, "t-late")
+        landing, ck = os.path.join(out, "landing"), os.path.join(out, "ck")
+        for _ in _land_in_chunks(readings, landing, chunks, "offset"):
+            stream = stream_declared(spark, landing, schemas.READING)
+            drain(jobs.start_tier1_from_readings(stream, out, ck, DRAIN, grace_seconds=30))
+        assert _close(jobs.current_tier1(spark, out).select(*cols), want, cols[:-1])
+
+
 def test_tier2_stream_equals_batch_rollup(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     log = read_tier1_updates(spark, folder)
@@ -151,7 +166,8 @@ def test_stream_chain_quarantines_and_aggregates(spark, data_dir):
     assert _same(quarantined, bad.select("partition", "offset"))
     cols = ["deviceId", "metric", "window_start", "timestamp", "count", "value"]
     got = jobs.current_tier1(spark, tier1_out).select(*cols)
-    want = windows.tier1_means(readings, 30).select(*cols)
+    on_time = lateness.drop_late(readings, window_seconds=30, grace_seconds=30)
+    want = windows.tier1_means(on_time, 30).select(*cols)
     assert _close(got, want, cols[:-1])
 
 
