@@ -9,6 +9,8 @@ from gaugeline.functions.text import repair_utf8
 
 #: The topic devices publish readings on.
 METRICS_TOPIC = "topics/metrics"
+#: The broker topic that the bridge copies them to.
+RAW_TOPIC = "metrics"
 
 
 def select_topic(messages: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame:

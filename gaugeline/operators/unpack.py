@@ -89,7 +89,8 @@ def _parsed(x: Column) -> Column:
     )
 
 
-def _element_ok(x: Column) -> Column:
+def element_ok(x: Column) -> Column:
+    """Whether a parsed element is a valid reading; false for a null one."""
     return F.coalesce(x["labels_ok"] & x["value_ok"] & x["timestamp"].isNotNull(), F.lit(False))
 
 
@@ -122,11 +123,17 @@ def payload_elements(payload: Column) -> Column:
 def elements_accepted(elements: Column) -> Column:
     """A message is accepted when every element passes; ``forall`` over a null
     array (payload not a JSON array) is null, which rejects it."""
-    return F.coalesce(F.forall(elements, _element_ok), F.lit(False))
+    return F.coalesce(F.forall(elements, element_ok), F.lit(False))
 
 
 def check_records(records: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``_elements`` and ``_accepted`` to every record."""
+    """Add ``_elements`` and ``_accepted`` to every record.
+
+    Spark's JSON parser refuses an object that repeats a field, be it one that
+    nobody reads, unless the session lets the last one count. So this setting
+    is switched on for the session.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checked = records.withColumn("_elements", payload_elements(F.col(payload)))
     return checked.withColumn("_accepted", elements_accepted(F.col("_elements")))
 

@@ -9,7 +9,7 @@ tasks, and Spark aggregates partially before each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import series_key
@@ -72,6 +72,15 @@ def tier1_means(
     )
 
 
+def with_measured_time(readings: DataFrame) -> DataFrame:
+    """Add ``measured``: the record time, less what a reading's timestamp lies
+    before the newest one of its device in the same record. Differences between
+    a device's own timestamps hold however wrong its clock is."""
+    newest = F.max("timestamp").over(Window.partitionBy("partition", "offset", "deviceId"))
+    age = F.unix_micros(newest) - F.unix_micros("timestamp")
+    return readings.withColumn("measured", F.timestamp_micros(F.unix_micros("record_ts") - age))
+
+
 def tier1_means_text_keyed(readings: DataFrame, seconds: int = TIER1_SECONDS) -> DataFrame:
     """Tier 1 grouped by the joined ``device-metric`` text, as a text-keyed
     aggregator does: pairs whose labels collide are merged into one series."""

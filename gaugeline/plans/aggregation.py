@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.operators import lateness, running, windows
+from gaugeline.operators import fleet, lateness, running, series, windows
+from gaugeline.session import run_dir
 from gaugeline.sources.tables import read_readings
 
 TIER1 = windows.TIER1_SECONDS
@@ -91,3 +92,26 @@ def late_drop_summary(spark: SparkSession, folder: str) -> DataFrame:
 def running_means(spark: SparkSession, folder: str) -> DataFrame:
     """The revised tier-1 mean after every reading."""
     return running.running_means(valid_readings(spark, folder), TIER1)
+
+
+def gap_filled_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier-1 means on an unbroken 30 s grid, silent windows filled with the
+    last mean, for charts, comparisons and forecasts."""
+    return series.fill_gaps(tier1_mean(spark, folder), TIER1)
+
+
+def fleet_window_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each metric over all devices per 30 s window, for a dashboard."""
+    return fleet.window_summary(tier1_mean(spark, folder), TIER1)
+
+
+def fleet_quantile_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and upper percentiles of each metric per hour and UTC day. Hourly
+    summaries are stored, and days come from these alone, so they can still be
+    built when the readings are gone."""
+    path = f"{run_dir(spark, 'fleet_quantile_rollup')}/hourly"
+    fleet.quantile_summaries(valid_readings(spark, folder), HOUR).write.parquet(path)
+    hourly = spark.read.parquet(path)
+    tiers = {"hourly": (hourly, HOUR), "daily": (fleet.merged_summaries(hourly, DAY), DAY)}
+    hours, days = (fleet.summary_quantiles(s, n).select(F.lit(tier).alias("tier"), "*") for tier, (s, n) in tiers.items())
+    return hours.unionAll(days)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.operators import ingest, profiles, traffic, unpack
+from gaugeline.operators import ingest, profiles, salvage, traffic, unpack, windows
 from gaugeline.session import run_dir
+from gaugeline.sources.kafka import records_to_kafka
 from gaugeline.sources.sinks import append_table, read_or_empty, write_table
 from gaugeline.sources.tables import read_device_messages, read_raw_records, read_readings, spread_over_slots
 
@@ -100,10 +101,14 @@ def unpack_to_tables(
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     path = os.path.join(out, "unpacked")
     write_table(unpack.split_records(spread_over_slots(records), position), path, partition_by=["stage"])
-    spark = records.sparkSession
+    return unpacked_readings(records.sparkSession, out, position)
+
+
+def unpacked_readings(spark: SparkSession, out: str, position=("partition", "offset")) -> DataFrame:
+    """The readings that :func:`unpack_to_tables` wrote to ``out``."""
     columns = ["deviceId", "metric", "timestamp", "value", "record_ts", *position, "pos"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.READING.fields if f.name in columns)
-    return read_or_empty(spark, os.path.join(path, "stage=readings"), schema).select(*columns)
+    return read_or_empty(spark, os.path.join(out, "unpacked", "stage=readings"), schema).select(*columns)
 
 
 def quarantine_path(out: str) -> str:
@@ -166,3 +171,27 @@ def readings_from_payloads(messages: DataFrame) -> DataFrame:
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected raw records counted per log partition and rejection reason."""
     return unpack.quarantine_reasons(spread_over_slots(read_raw_records(spark, folder)))
+
+
+def salvage_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The good readings of rejected records, so that one bad element or a
+    cut-off message does not cost a device its whole backlog."""
+    return salvage.salvage_readings(spread_over_slots(read_raw_records(spark, folder)))
+
+
+def publish_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics topic's messages as unkeyed rows for the broker's raw topic,
+    written to an outbound folder in the shape a Kafka sink takes."""
+    outbound = os.path.join(run_dir(spark, "publish_raw_records"), "outbound")
+    rows = records_to_kafka(ingest.bridge_records(read_device_messages(spark, folder)))
+    as_bytes = [F.col(c).cast("binary").alias(c) for c in ("key", "value")]
+    write_table(rows.select(F.lit(ingest.RAW_TOPIC).alias("topic"), *as_bytes), outbound)
+    return spark.read.schema("topic string, key binary, value binary").parquet(outbound)
+
+
+def backlog_restored_means(spark: SparkSession, folder: str) -> DataFrame:
+    """30 s means by the time of measurement, which a backlog's record time and
+    a wrong device clock both hide: a record's newest reading is as old as the
+    record, and the others precede it as their timestamps do."""
+    readings = unpack_to_tables(read_raw_records(spark, folder), run_dir(spark, "backlog_restored_means"))
+    return windows.tier1_means(windows.with_measured_time(readings), time_col="measured")

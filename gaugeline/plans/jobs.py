@@ -16,14 +16,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from gaugeline.functions.time import utc_date
-from gaugeline.operators import lateness, windows
-from gaugeline.plans.ingest import bridge_to_log, unpack_to_tables
+from gaugeline.operators import corrections, lateness, updates, windows
+from gaugeline.plans.ingest import bridge_to_log, unpack_to_tables, unpacked_readings
 from gaugeline.session import run_dir
-from gaugeline.sources.sinks import write_table
-from gaugeline.sources.tables import read_device_messages, read_raw_records
+from gaugeline.sources.kafka import means_to_messages
+from gaugeline.sources.sinks import append_table, keep_highest, write_table
+from gaugeline.sources.tables import read_device_messages, read_raw_records, read_tier1_updates
 
 TIER1_SCHEMA = (
     "deviceId string, metric string, window_start timestamp, timestamp timestamp, value double, count bigint"
@@ -32,6 +33,9 @@ TIER2_SCHEMA = (
     "deviceId string, metric string, window_start timestamp, timestamp timestamp, value double, windows bigint"
 )
 GRACE = 30
+#: Topics on which consumers expect the two tiers.
+TIER1_TOPIC = "metrics-aggregation-hourly"
+TIER2_TOPIC = "metrics-aggregation-daily"
 
 
 def _write_dated(df: DataFrame, path: str, schema: str) -> DataFrame:
@@ -91,3 +95,58 @@ def messages_to_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_tier2(tier1, out)
 
 
+def current_means(spark: SparkSession, table: str) -> DataFrame:
+    """A tier-1 table with its corrections: each window's row with the most
+    readings, with its ``window_date``."""
+    rows = spark.read.schema(f"{TIER1_SCHEMA}, window_date date").parquet(table)
+    return keep_highest(rows, [*corrections.WINDOW_KEY, "window_date"], "count")
+
+
+def correct_means(table: str, changed: DataFrame) -> None:
+    """Add the windows in ``changed`` to the tier-1 table at ``table``, for
+    :func:`current_means` to read.
+
+    Only the days that change get new files, and nothing is deleted. A window
+    that the table already has with as many readings is left out, so a second
+    run adds nothing, and one that was cut off is completed by the next.
+    """
+    spark = changed.sparkSession
+    columns = [c.split()[0] for c in TIER1_SCHEMA.split(", ")]
+    dated = changed.select(*columns, utc_date("window_start").alias("window_date"))
+    days = [day for (day,) in dated.select("window_date").distinct().collect()]
+    rows = spark.read.schema(f"{TIER1_SCHEMA}, window_date date").parquet(table)
+    known = rows.where(F.col("window_date").isin(days)).select(*corrections.WINDOW_KEY, "count")
+    fresh = dated.join(known, [*corrections.WINDOW_KEY, "count"], "left_anti").select(*dated.columns)
+    if days and not fresh.isEmpty():
+        append_table(fresh.hint("rebalance", "window_date"), table, partition_by=["window_date"])
+
+
+def late_mean_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier 1 corrected with the readings that came too late for their window:
+    the windows that changed, with their old and new means."""
+    out = run_dir(spark, "late_mean_corrections")
+    aggregate_tier1(read_raw_records(spark, folder), out)
+    changes = os.path.join(out, "corrections")
+    write_table(corrections.late_corrections(unpacked_readings(spark, out)), changes)
+    changed = spark.read.parquet(changes)
+    correct_means(os.path.join(out, "tier1"), changed)
+    return changed
+
+
+def published_means_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Published tier-1 means against those recomputed from the raw log, to find
+    windows that were lost, made up or wrong."""
+    recomputed = aggregate_tier1(read_raw_records(spark, folder), run_dir(spark, "published_means_audit"))
+    return corrections.audit_means(updates.current_updates(read_tier1_updates(spark, folder)), recomputed)
+
+
+def publish_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tiers of the raw log as broker messages on a topic each, written to
+    an outbound folder in the shape a Kafka sink takes."""
+    out = run_dir(spark, "publish_aggregates")
+    tier1 = aggregate_tier1(read_raw_records(spark, folder), out)
+    topics = {TIER1_TOPIC: tier1, TIER2_TOPIC: rollup_tier2(tier1, out)}
+    first, second = (means_to_messages(means, topic) for topic, means in topics.items())
+    outbound = os.path.join(out, "outbound")
+    write_table(first.unionByName(second), outbound)
+    return spark.read.parquet(outbound)

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
+from gaugeline.operators import series, windows
 from gaugeline.operators import updates as upd
-from gaugeline.operators import windows
 from gaugeline.session import run_dir
 from gaugeline.sources.sinks import append_batches_once, merge_current
 from gaugeline.sources.tables import read_tier1_updates
@@ -80,3 +80,15 @@ def update_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
 def update_lateness_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch, how far tier-1 revisions trail their window end."""
     return upd.update_lateness(read_tier1_updates(spark, folder))
+
+
+def series_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each final 30 s mean scored against its own series' preceding hour, as a
+    basis for alerts on failing devices."""
+    return series.anomaly_scores(upd.current_updates(read_tier1_updates(spark, folder)))
+
+
+def series_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' straight-line trend and its value one hour ahead, to see a
+    disk or memory fill up in time."""
+    return series.trend_forecast(upd.current_updates(read_tier1_updates(spark, folder)))

@@ -80,6 +80,22 @@ def rollups_from_kafka(rows: DataFrame) -> DataFrame:
     return rows.select(parsed.alias("_r")).select("_r.*")
 
 
+def means_to_messages(means: DataFrame, topic: str) -> DataFrame:
+    """Window means of either tier -> messages that hold one reading each, as
+    devices send them, for consumers that unpack readings.
+
+    The key is JSON text of series and window, so no two windows share one,
+    whatever dashes their names hold. ``deviceId, metric, timestamp, mean``
+    repeat what the message says.
+    """
+    key = F.to_json(F.struct("deviceId", "metric", "window_start"), JSON_OPTIONS)
+    value = F.to_json(F.struct("deviceId", "metric", "timestamp", "value"), JSON_OPTIONS)
+    return means.select(
+        F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"),
+        "deviceId", "metric", "timestamp", F.col("value").alias("mean"),
+    )
+
+
 def write_updates_kafka(updates: DataFrame, bootstrap: str, topic: str) -> None:
     """Publish a batch of tier-1 updates to a Kafka topic."""
     write_kafka(updates_to_kafka(updates), bootstrap, topic)

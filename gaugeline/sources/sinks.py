@@ -5,6 +5,7 @@
 * :func:`write_batch_once` writes one micro-batch into ``batch_id=<n>`` of a
   log and skips a batch id that is already committed, so replays add nothing.
   Folders appear by rename only once complete.
+* :func:`write_batch_by_date` does the same for a log that is read by date.
 * :func:`merge_current` keeps one current row per key (the highest revision)
   as numbered snapshots ``v=<n>``; merging is order-free and idempotent.
 
@@ -85,6 +86,11 @@ def _commit(df: DataFrame, target: str) -> bool:
     if path_exists(spark, target):
         return False
     df.write.mode("errorifexists").parquet(staging)
+    return _move(spark, staging, target)
+
+
+def _move(spark: SparkSession, staging: str, target: str) -> bool:
+    """Rename a complete staging folder to ``target``; see :func:`_commit`."""
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, target)
     moved = bool(fs.rename(src, dst))
@@ -110,6 +116,26 @@ def write_batch_once(df: DataFrame, log_path: str, batch_id: int) -> bool:
     return _commit(df.drop("batch_id"), target)
 
 
+def write_batch_by_date(df: DataFrame, log_path: str, batch_id: int, date_col: str) -> list[str]:
+    """Write micro-batch ``batch_id`` to one folder for each value of
+    ``date_col``, which is left out of the files, in a single job.
+
+    The folders are ``<date_col>=<date>/batch_id=<n>``, so that readers of a
+    few dates list and read only those. Each appears by rename; one that is
+    there already stays as it is. Returns the folders of the dates.
+    """
+    spark = df.sparkSession
+    staging = os.path.join(log_path, "_staging", f"batch_id={int(batch_id)}-{uuid.uuid4().hex}")
+    df.drop("batch_id").hint("rebalance", date_col).write.partitionBy(date_col).parquet(staging)
+    dates = [name for name in _child_names(spark, staging) if name.startswith(f"{date_col}=")]
+    for name in dates:
+        target = os.path.join(log_path, name, f"batch_id={int(batch_id)}")
+        if not path_exists(spark, target):
+            make_folder(spark, os.path.dirname(target))
+            _move(spark, os.path.join(staging, name), target)
+    return [os.path.join(log_path, name) for name in dates]
+
+
 _BATCH = re.compile(r"^batch_id=(\d+)$")
 
 

@@ -1,15 +1,17 @@
 """Declared-schema readers for the landed tables.
 
 A folder of tables holds one parquet table per name (``<folder>/<name>.parquet``).
-Readers bind each table to its fixed schema. Before scanning, the file schema
-is checked against the declaration, so a missing or mistyped column fails the
-job instead of silently turning into nulls. The scan itself then runs with the
+Readers bind each table to its fixed schema. Before scanning, the schema of
+every file is checked against the declaration, so a missing or mistyped column
+fails the job instead of silently turning into nulls. The scan itself then runs with the
 declared schema, so Spark skips inference and prunes columns at the source.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +19,9 @@ from pyspark.sql import types as T
 from gaugeline import schemas
 
 
+_FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A landed table lacks a declared column or stores it with another type."""
 
@@ -43,9 +48,25 @@ def check_schema(actual: T.StructType, declared: T.StructType, where: str) -> No
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` unless every parquet file at ``path`` has
+    the declared columns. Spark itself looks at one file only, and reads a
+    column that another lacks as nulls. Footers are read by Spark, one small
+    task for each file and many at a time."""
+    table = spark.read.parquet(path)
+    check_schema(table.schema, schema, path)
+    files = [unquote(name) for name in table.inputFiles()]
+    if len(files) < 2:
+        return
+    reader = spark.read.option("basePath", path)
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for _ in pool.map(lambda name: check_schema(reader.parquet(name).schema, schema, name), files):
+            pass
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read parquet at ``path`` bound to ``schema``, failing on a mismatch."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    check_files(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

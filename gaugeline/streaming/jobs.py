@@ -18,7 +18,6 @@ appends those tier-2 revisions to the tier-2 log.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,9 @@ from gaugeline import schemas
 from gaugeline.functions.time import utc_date, window_end, window_start
 from gaugeline.functions.validity import is_valid_reading
 from gaugeline.operators import ingest, lateness, unpack, updates, windows
-from gaugeline.sources.sinks import batch_ids, keep_highest, make_folder, path_exists, read_or_empty, write_batch_once
+from gaugeline.sources.sinks import (
+    batch_ids, keep_highest, make_folder, path_exists, read_or_empty, write_batch_by_date, write_batch_once,
+)
 from gaugeline.sources.tables import spread_over_slots
 
 CURRENT_KEY = ["deviceId", "metric", "window_start"]
@@ -119,31 +120,23 @@ def _publish_on_time(out: str, window_seconds: int, grace_seconds: int):
     record time of every log partition.
     """
     partials, clock = os.path.join(out, "partials"), os.path.join(out, "clock")
-    key = CURRENT_KEY
-    totals = [F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.max("record_ts").alias("record_ts")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         b = batch.select("deviceId", "metric", "value", "record_ts", "partition", "offset").persist()
-        done = [n for n in batch_ids(spark, clock) if n < batch_id]
-        seen = spark.read.parquet(os.path.join(clock, f"batch_id={max(done)}")) if done else None
+        seen = _clock_before(spark, clock, batch_id)
         kept = lateness.drop_late(b, window_seconds=window_seconds, grace_seconds=grace_seconds, clock=seen)
         rows = kept.select(
             "deviceId", "metric", window_start("record_ts", window_seconds).alias("window_start"),
             F.lit(1).alias("count"), F.col("value").alias("sum"), "record_ts",
         )
-        part = rows.groupBy(*key).agg(*totals).persist()
+        part = _totals(rows).withColumn("window_date", utc_date("window_start")).persist()
         try:
-            day_col = utc_date("window_start")
-            days = [day for (day,) in part.select(day_col).distinct().collect()]
-            for day in days:
-                write_batch_once(part.where(day_col == F.lit(day)), _day_folder(partials, day), batch_id)
+            days = write_batch_by_date(part, partials, batch_id, "window_date")
             if days:
-                log = spark.read.schema(f"{PARTIAL_SCHEMA}, batch_id bigint").option("basePath", partials)
-                log = log.parquet(*[_day_folder(partials, day) for day in days]).where(F.col("batch_id") <= batch_id)
-                revised = log.join(part.select(*key), key, "left_semi").groupBy(*key).agg(*totals)
-                revised = revised.withColumn("timestamp", window_end("window_start", window_seconds))
-                revised = revised.withColumn("value", F.col("sum") / F.col("count")).withColumn("batch_id", F.lit(batch_id))
+                log = _read_partials(spark, partials, *days).where(F.col("batch_id") <= batch_id)
+                revised = _totals(log.join(part.select(*CURRENT_KEY), CURRENT_KEY, "left_semi"))
+                revised = _means_of_totals(revised, window_seconds).withColumn("batch_id", F.lit(batch_id))
                 write_batch_once(revised.select(*schemas.TIER1_UPDATE_COLUMNS), os.path.join(out, "updates"), batch_id)
             write_batch_once(lateness.partition_clock(b, seen), clock, batch_id)
         finally:
@@ -153,6 +146,42 @@ def _publish_on_time(out: str, window_seconds: int, grace_seconds: int):
     return write
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    """Counts and sums added up per series window."""
+    totals = [F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.max("record_ts").alias("record_ts")]
+    return rows.groupBy(*CURRENT_KEY).agg(*totals)
+
+
+def _read_partials(spark: SparkSession, partials: str, *folders: str) -> DataFrame:
+    """The counts and sums of each batch in some or all folders of ``partials``."""
+    reader = spark.read.schema(f"{PARTIAL_SCHEMA}, batch_id bigint").option("basePath", partials)
+    return reader.parquet(*(folders or [partials]))
+
+
+def _means_of_totals(totals: DataFrame, window_seconds: int) -> DataFrame:
+    return totals.withColumns({
+        "timestamp": window_end("window_start", window_seconds), "value": F.col("sum") / F.col("count")
+    })
+
+
+def open_windows(
+    spark: SparkSession, out: str, window_seconds: int = windows.TIER1_SECONDS, grace_seconds: int = 30
+) -> DataFrame:
+    """Means of a tier-1 stream's unfinished windows, from the state it keeps in
+    ``out``: those that a further reading of some log partition could still
+    change. The state is only read, so the stream can go on from it."""
+    partials, clock = os.path.join(out, "partials"), os.path.join(out, "clock")
+    if not path_exists(spark, partials):
+        return _means_of_totals(spark.createDataFrame([], PARTIAL_SCHEMA), window_seconds)
+    last = batch_ids(spark, clock)[-1]
+    clocks = spark.read.parquet(os.path.join(clock, f"batch_id={last}"))
+    slowest = clocks.agg(F.min(F.unix_micros("stream_time"))).first()[0]
+    closed = F.timestamp_micros(F.lit(slowest - (grace_seconds + window_seconds) * 1_000_000))
+    held = _read_partials(spark, partials).where(F.col("window_date") >= utc_date(closed))
+    held = held.where((F.col("window_start") > closed) & (F.col("batch_id") <= last))
+    return _means_of_totals(_totals(held), window_seconds)
+
+
 def start_tier1_from_readings(
     readings: DataFrame,
     out: str,
@@ -174,12 +203,10 @@ def start_tier1_from_readings(
     return _start(agg, checkpoint, trigger, foreach_batch=write, mode="update")
 
 
-def _clock_before(spark: SparkSession, clock: str, batch_id: int):
-    """Stream time recorded by the latest batch before ``batch_id`` (or None)."""
-    done = [n for n in batch_ids(spark, clock) if n < batch_id]
-    if not done:
-        return None
-    return spark.read.parquet(os.path.join(clock, f"batch_id={max(done)}")).first()["stream_time"]
+def _clock_before(spark: SparkSession, clock: str, batch_id: int) -> DataFrame | None:
+    """The clock that the batch before ``batch_id`` left (None for the first)."""
+    path = os.path.join(clock, f"batch_id={batch_id - 1}")
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def start_tier2(
@@ -194,88 +221,49 @@ def start_tier2(
     """Tier 2 following a tier-1 update stream.
 
     Per micro-batch: append the updates to ``<out>/tier1_updates`` (by
-    window date, then batch id), recompute
-    the tier-2 windows they touch from the current tier-1 rows of just those
-    windows, and append the results, stamped with the batch id as revision,
-    to ``<out>/tier2_updates``. Stream time (the latest update time seen) is
-    kept per batch in ``<out>/clock``; with a grace period, updates whose
-    tier-2 window had already closed are ignored. Every write happens once per
-    batch id, so a replayed batch changes nothing.
+    window date, then batch id), recompute the tier-2 windows they touch from
+    the current tier-1 rows of just those windows, and append the results,
+    stamped with the batch id as revision, to ``<out>/tier2_updates``. Every
+    write happens once per batch id, so a replayed batch changes nothing.
+
+    After a tier 1 that drops late readings, ``grace_seconds`` should be None:
+    what it still publishes is on time here too, since tier-2 windows end no
+    earlier. For a log whose publisher drops nothing, a grace period ignores
+    updates whose tier-2 window had closed by their series' own clock, the
+    latest update time up to their publishing batch. The clock is kept in
+    ``<out>/clock``, so how files fall into micro-batches does not matter.
     """
-    tier1_log = os.path.join(out, "tier1_updates")
-    tier2_log = os.path.join(out, "tier2_updates")
-    clock = os.path.join(out, "clock")
-    size_us = window_seconds * 1_000_000
+    tier1_log, tier2_log, clock = (os.path.join(out, name) for name in ("tier1_updates", "tier2_updates", "clock"))
+    outer = window_start("window_start", window_seconds)
+
+    def on_time(updates_: DataFrame, seen: DataFrame | None) -> DataFrame:
+        timed = lateness.with_stream_time(updates_, offset_col="batch_id", clock=seen)
+        closes = F.timestamp_micros(F.unix_micros("stream_time") - F.lit(grace_seconds * 1_000_000))
+        return timed.where(window_end(outer, window_seconds) > closes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        b = batch.select(*schemas.TIER1_UPDATE_COLUMNS).persist()
+        b = batch.select(*schemas.TIER1_UPDATE_COLUMNS, F.struct("deviceId", "metric").alias("partition")).persist()
         try:
-            stats = b.agg(
-                F.max("record_ts").alias("newest"),
-                F.min("window_start").alias("lo"),
-                F.max("window_start").alias("hi"),
-            ).first()
-            if stats["newest"] is None:
-                return
-            seen = _clock_before(spark, clock, batch_id)
-            kept = b
-            if grace_seconds is not None and seen is not None:
-                closes = F.timestamp_micros(F.lit(_micros(seen) - grace_seconds * 1_000_000))
-                outer_end = F.timestamp_micros(
-                    F.unix_micros(window_start("window_start", window_seconds)) + F.lit(size_us)
-                )
-                kept = b.where(outer_end > closes)
-            # The tier-1 log is laid out by window date, then batch id, so each
-            # batch lists and reads only the days it touches.
-            day_col = utc_date("window_start")
-            for (day,) in kept.select(day_col).distinct().collect():
-                write_batch_once(kept.where(day_col == F.lit(day)), _day_folder(tier1_log, day), batch_id)
-            touched = kept.select(
-                "deviceId", "metric", window_start("window_start", window_seconds).alias("_outer")
-            ).distinct()
-            lo = _micros(stats["lo"]) - _micros(stats["lo"]) % size_us
-            hi = _micros(stats["hi"]) - _micros(stats["hi"]) % size_us + size_us
-            days = [_EPOCH.date() + dt.timedelta(days=d) for d in range(lo // _DAY_US, (hi - 1) // _DAY_US + 1)]
-            folders = [f for f in (_day_folder(tier1_log, day) for day in days) if path_exists(spark, f)]
-            if folders:
-                in_range = (
-                    spark.read.schema(schemas.TIER1_UPDATE)
-                    .option("basePath", tier1_log)
-                    .parquet(*folders)
-                    .select(*schemas.TIER1_UPDATE_COLUMNS)
-                    .where((F.unix_micros("window_start") >= F.lit(lo)) & (F.unix_micros("window_start") < F.lit(hi)))
-                )
-                current = updates.current_updates(in_range)
-                affected = current.withColumn("_outer", window_start("window_start", window_seconds)).join(
-                    touched, ["deviceId", "metric", "_outer"], "left_semi"
-                )
-                rolled = windows.rollup_means(affected.drop("_outer"), window_seconds)
-                write_batch_once(rolled, tier2_log, batch_id)
-            newest = stats["newest"] if seen is None else max(seen, stats["newest"])
-            write_batch_once(spark.createDataFrame([(newest,)], "stream_time timestamp"), clock, batch_id)
+            seen = _clock_before(spark, clock, batch_id) if grace_seconds is not None else None
+            kept = b if grace_seconds is None else on_time(b, seen)
+            dated = kept.select(*schemas.TIER1_UPDATE_COLUMNS, utc_date(outer).alias("window_date"))
+            days = write_batch_by_date(dated, tier1_log, batch_id, "window_date")
+            if days:
+                log = spark.read.schema(schemas.TIER1_UPDATE).option("basePath", tier1_log).parquet(*days)
+                log = log.withColumn("_outer", outer).where(F.col("batch_id") <= batch_id)
+                own = log.where(F.col("batch_id") == batch_id).select("deviceId", "metric", "_outer").distinct()
+                affected = log.join(own, ["deviceId", "metric", "_outer"], "left_semi")
+                current = updates.current_updates(affected.select(*schemas.TIER1_UPDATE_COLUMNS))
+                write_batch_once(windows.rollup_means(current, window_seconds), tier2_log, batch_id)
+            if grace_seconds is not None:
+                write_batch_once(lateness.partition_clock(b, seen), clock, batch_id)
         finally:
             b.unpersist()
 
     return _start(update_stream, checkpoint, trigger, foreach_batch=write)
 
 
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-_DAY_US = 86_400 * 1_000_000
-
-
-def _day_folder(log: str, day: dt.date) -> str:
-    return os.path.join(log, f"window_date={day.isoformat()}")
-
-
-def _micros(ts: dt.datetime) -> int:
-    """Epoch microseconds of a timestamp collected from Spark (naive values
-    are in the Python process's local time)."""
-    if ts.tzinfo is None:
-        ts = ts.astimezone()
-    return (ts - _EPOCH) // dt.timedelta(microseconds=1)
-
-
 def start_result_tap(updates_stream: DataFrame, sink: str, tap: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Pass updates through unchanged to ``sink`` while recording, per
     micro-batch, the row count, NaN rows and the non-NaN value range in ``tap``."""

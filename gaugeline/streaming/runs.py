@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline import schemas
 from gaugeline.session import run_dir
 from gaugeline.sources.sinks import read_or_empty
-from gaugeline.sources.tables import check_schema, stream_declared, table_path
+from gaugeline.sources.tables import check_files, stream_declared, table_path
 from gaugeline.streaming import jobs
 
 DRAIN = {"availableNow": True}
@@ -25,7 +25,7 @@ TIER1_COLUMNS = ["deviceId", "metric", "window_start", "timestamp", "value", "co
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """Stream table ``name`` of a folder of tables, bound to its schema."""
-    check_schema(spark.read.parquet(table_path(folder, name)).schema, schema, name)
+    check_files(spark, table_path(folder, name), schema)
     # A pattern that matches only this name reads a single file and a folder of
     # files alike; a plain path would have to be a folder.
     return stream_declared(spark, os.path.join(folder, f"{name}.parque[t]"), schema)
@@ -112,6 +112,13 @@ def tier1_aggregation_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.current_tier1(spark, unpacked_tier1(spark, folder, out)).select(*TIER1_COLUMNS)
 
 
+def open_windows_at_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Unfinished means that the tier-1 stream still holds once it has stopped,
+    to check them or hand them over before an upgrade."""
+    tier1_out = unpacked_tier1(spark, folder, run_dir(spark, "open_windows_at_stop"))
+    return jobs.open_windows(spark, tier1_out).select(*TIER1_COLUMNS)
+
+
 def tier2_aggregation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Tier 2 continuously from the published tier-1 update log."""
     out = run_dir(spark, "tier2_aggregation_stream")
@@ -122,12 +129,13 @@ def tier2_aggregation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def aggregator_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The aggregator as linked streaming queries: unpack, tier 1 publishing
-    its update log, tier 2 following that log. Each keeps its own checkpoint."""
+    its update log, tier 2 following that log. Each keeps its own checkpoint.
+    Only tier 1 drops late data, by each log partition's own clock."""
     out = run_dir(spark, "aggregator_cascade")
     tier1_out = unpacked_tier1(spark, folder, out)
     update_stream = jobs.update_log_stream(spark, os.path.join(tier1_out, "updates"))
     tier2_out = os.path.join(out, "tier2")
-    drain(jobs.start_tier2(update_stream, tier2_out, os.path.join(out, "checkpoint-tier2"), DRAIN))
+    drain(jobs.start_tier2(update_stream, tier2_out, os.path.join(out, "checkpoint-tier2"), DRAIN, grace_seconds=None))
     return jobs.current_tier2(spark, tier2_out)
 
 
@@ -152,7 +160,7 @@ def hourly_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     drain(
         jobs.start_tier2(
             update_stream, daily_out, os.path.join(out, "checkpoint-daily"), DRAIN,
-            window_seconds=86400, grace_seconds=90,
+            window_seconds=86400, grace_seconds=None,
         )
     )
     return jobs.current_tier2(spark, daily_out).withColumnRenamed("windows", "hours")

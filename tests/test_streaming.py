@@ -4,6 +4,7 @@ and restarts from the checkpoint."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
@@ -198,3 +199,52 @@ def test_tier2_stream_ignores_updates_of_closed_windows(spark):
     # The late revision of [0, 30) arrives when stream time is 125 s: its 60 s
     # window closed at 60 + 30 = 90 s, so it is ignored. [120, 180) is open.
     assert got == [(0, 15.0, 2), (120, 70.0, 1)]
+
+
+@pytest.mark.parametrize(("chunks", "files"), [(1, 1), (1, 4), (2, 20)])
+def test_cascade_equals_batch_for_any_files(spark, data_dir, chunks, files):
+    """Both tiers and the windows still open, for 1, 4 and 20 landed files and
+    over a restart, equal the batch jobs."""
+    folder = os.path.join(data_dir, "sf0.001")
+    records = read_raw_records(spark, folder)
+    out = run_dir(spark, "t-cascade")
+    landing, readings_log, tier1_out, tier2_out = (os.path.join(out, n) for n in ("landing", "readings", "tier1", "tier2"))
+    for step in _land_in_chunks(records, landing, files, "offset"):
+        if step % (files // chunks):
+            continue
+        raw = stream_declared(spark, landing, schemas.RAW_RECORD, max_files_per_trigger=3)
+        drain(jobs.start_unpack(raw, readings_log, os.path.join(out, "bad"), os.path.join(out, "ck-unpack"), DRAIN))
+        follow = jobs.readings_log_stream(spark, readings_log)
+        drain(jobs.start_tier1_from_readings(follow, tier1_out, os.path.join(out, "ck-tier1"), DRAIN))
+        published = jobs.update_log_stream(spark, os.path.join(tier1_out, "updates"))
+        drain(jobs.start_tier2(published, tier2_out, os.path.join(out, "ck-tier2"), DRAIN, grace_seconds=None))
+    kept = lateness.drop_late(unpack.unpack_records(records)[0], window_seconds=30, grace_seconds=30)
+    means = windows.tier1_means(kept, 30)
+    keys = ["deviceId", "metric", "window_start", "timestamp"]
+    assert _close(jobs.current_tier1(spark, tier1_out).select(*keys, "count", "value"), means, [*keys, "count"])
+    assert _close(jobs.current_tier2(spark, tier2_out), windows.rollup_means(means, 60), [*keys, "windows"])
+    slowest = unpack.unpack_records(records)[0].groupBy("partition").agg(F.max("record_ts").alias("s")).agg(F.min("s")).first()[0]
+    still_open = means.where(F.col("timestamp") > F.lit(slowest) - F.expr("INTERVAL 30 SECONDS"))
+    assert still_open.count() > 0
+    assert _close(jobs.open_windows(spark, tier1_out).select(*keys, "count", "value"), still_open, [*keys, "count"])
+
+
+def test_series_clocks_do_not_drop_a_lagging_device(spark):
+    """Made-up updates of a device ahead and one an hour behind: the result is
+    the same whether they arrive in one micro-batch or in several."""
+    t0 = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    rows = []
+    for batch, (device, late) in enumerate([("fast", 0), ("slow", 3600), ("fast", -300), ("slow", 3570), ("fast", 0)]):
+        start = t0 - dt.timedelta(seconds=late)
+        rows.append((device, "m", start, start + dt.timedelta(seconds=30), 1.0 + batch, 1 + batch, 1.0, start, batch))
+    found = []
+    for files in ([rows], [[row] for row in rows]):
+        out = run_dir(spark, "t-clocks")
+        landing = os.path.join(out, "landing")
+        for part in files:
+            spark.createDataFrame(part, schemas.TIER1_UPDATE).coalesce(1).write.mode("append").parquet(landing)
+            stream = stream_declared(spark, landing, schemas.TIER1_UPDATE, max_files_per_trigger=1)
+            drain(jobs.start_tier2(stream, out, os.path.join(out, "ck"), DRAIN))
+        found.append({(r.deviceId, r.window_start, r.value, r.windows) for r in jobs.current_tier2(spark, out).collect()})
+    # The last update's window had closed by its device's own clock.
+    assert found[0] == found[1] and sorted(value for _, _, value, _ in found[0]) == [1.0, 3.0, 3.0]
