@@ -9,6 +9,7 @@ with one table lookup per id.
 
 from __future__ import annotations
 
+import bisect
 import os
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.pieces import library_cache, small_batches, token_array
+from gaugeline.llm.pieces import as_list, binary_rows, library_cache, small_batches, token_array, token_ids
 from gaugeline.session import run_dir
 from gaugeline.sources.tables import table_path
 
@@ -26,6 +27,8 @@ END_ID = 2
 LANE = 256
 #: Longest code in bits; a lookup table has two to this power entries.
 LIMIT = 18
+#: Ids in a file, on average.
+FILE_IDS = 1 << 23
 _PLACE = ("part", "within")
 
 
@@ -76,24 +79,31 @@ class Codebook:
         self.table = np.zeros(1 << self.width, np.int64)
         self.table[: len(entries)] = entries
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
-        """Bits of ``ids``, and the first bit of every lane as unsigned 64-bit
-        integers."""
-        if not len(ids):
-            return b"", b""
+    def encode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+        """Blocks of ``counts`` ids each: their bits, and the first bit of every
+        lane as unsigned 64-bit integers. Each block starts at a whole byte."""
         sizes = self.lengths[ids]
         ends = np.cumsum(sizes)
         starts = ends - sizes
-        word, room = starts >> 6, 64 - (starts & 63) - sizes
+        firsts = np.cumsum(counts) - counts
+        edges = np.concatenate([[0], ends])[np.append(firsts, len(ids))]
+        filled = (np.diff(edges) + 7) // 8
+        begins = np.cumsum(filled) - filled
+        places = starts + np.repeat(8 * begins - edges[:-1], counts)
+        word, room = places >> 6, 64 - (places & 63) - sizes
         codes = self.codes[ids]
-        out = np.zeros(int(ends[-1] >> 6) + 2, np.uint64)
+        out = np.zeros(int(filled.sum()) // 8 + 2, np.uint64)
         fits = np.where(room >= 0, codes << np.maximum(room, 0).astype(np.uint64), codes >> np.maximum(-room, 0).astype(np.uint64))
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        out[word[first]] = np.bitwise_or.reduceat(fits, first)
+        if len(ids):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            out[word[first]] = np.bitwise_or.reduceat(fits, first)
         over = np.flatnonzero(room < 0)
         out[word[over] + 1] |= codes[over] << (64 + room[over]).astype(np.uint64)
-        bits = out.astype(">u8").tobytes()[: int(ends[-1] + 7) // 8]
-        return bits, starts[::LANE].astype("<u8").tobytes()
+        lanes = -(-counts // LANE)
+        block = np.repeat(np.arange(len(counts)), lanes)
+        within = np.arange(len(block)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
+        at = starts[firsts[block] + LANE * within] - edges[block]
+        return binary_rows(out.astype(">u8"), np.cumsum(filled)), binary_rows(at.astype("<u8"), 8 * np.cumsum(lanes))
 
     def decode(self, blocks: list[tuple[int, bytes, bytes]]) -> list[np.ndarray]:
         """Ids of blocks given as (number of ids, bits, lane starts)."""
@@ -131,14 +141,12 @@ def count_ids(encoded: DataFrame, ids_col: str = "ids") -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for data in batch.column(0):
-                found = np.bincount(np.frombuffer(data.as_buffer(), "<u4"))
-                if len(found) > len(total):
-                    found[: len(total)] += total
-                    total = found
-                else:
-                    total[: len(found)] += found
+        for batch in small_batches(batches, 0, 1 << 22):
+            found = np.bincount(token_ids(batch.column(0))[0])
+            if len(found) < len(total):
+                found, total = total, found
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["token", "n"])
 
@@ -158,12 +166,25 @@ def encode_corpus(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            ids = [x.as_py() + end for x in library_cache(vocabulary).encode(batch.column(1))]
+            ids = [x + end for x in as_list(library_cache(vocabulary).encode(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return rows.mapInArrow(encode, f"id {kind}, ids binary")
 
 
+def _order(doc_id, tie: int) -> tuple:
+    """Sorts keys as Spark does, nulls first."""
+    return (False, tie) if doc_id is None else (True, doc_id, tie)
+
+
+def _range_starts(keys: DataFrame, files: int) -> list[tuple]:
+    """The least ``(id, tie)`` of each of up to ``files`` ranges with about as
+    many rows each: one row for each file reaches the Spark driver."""
+    ranged = keys.repartitionByRange(files, "id", "tie")
+    least = ranged.groupBy(F.spark_partition_id().alias("range")).agg(F.min(F.struct("id", "tie")).alias("key"))
+    return sorted(_order(*row.key) for row in least.collect())
+
+
 def write_ids(encoded: DataFrame, path: str, limit: int = LIMIT) -> None:
     """Write ``(id, ids)`` to a new folder ``path`` in ascending order of id.
 
@@ -173,23 +194,27 @@ def write_ids(encoded: DataFrame, path: str, limit: int = LIMIT) -> None:
     other by their content.
     """
     spark = encoded.sparkSession
-    lengths = code_lengths(count_ids(encoded), limit)
+    counts = count_ids(encoded)
+    lengths = code_lengths(counts, limit)
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").write.parquet(f"{path}/codebook")
     kind = encoded.schema["id"].dataType.simpleString()
+    keyed = encoded.select("id", "ids", F.xxhash64("ids").alias("tie"))
+    files = int(counts.sum()) // FILE_IDS + 1
+    bounds = _range_starts(keyed.select("id", "tie"), files)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = Codebook(lengths)
-        for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
-            bits, lanes = zip(*map(book.encode, ids)) if ids else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(bits, pa.binary()), pa.array(lanes, pa.binary())],
-                ["id", "n_tokens", "bits", "lanes"],
-            )
-
-    packed = encoded.select("id", "ids").mapInArrow(compress, f"id {kind}, n_tokens bigint, bits binary, lanes binary")
-    placed = packed.withColumn("tie", F.xxhash64("bits"))
-    ordered = placed.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").drop("tie")
+        for batch in small_batches(batches, 1, 1 << 21):
+            ids, sizes = token_ids(batch.column(1))
+            keys = zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())
+            file = [max(0, bisect.bisect_right(bounds, _order(*key)) - 1) for key in keys]
+            columns = [batch.column(0), pa.array(sizes), *book.encode(ids, sizes), batch.column(2), pa.array(file, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "bits", "lanes", "tie", "file"])
+
+    packed = keyed.mapInArrow(compress, f"id {kind}, n_tokens bigint, bits binary, lanes binary, tie bigint, file int")
+    # Placed by number: a partitioning by range would compress everything twice, first to sample it.
+    placed = packed.repartitionById(files, "file")
+    ordered = placed.sortWithinPartitions("id", "tie").drop("tie", "file")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, within = TaskContext.get().partitionId(), 0

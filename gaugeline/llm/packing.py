@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.pieces import library_cache, small_batches
+from gaugeline.llm.pieces import as_list, library_cache, small_batches
 from gaugeline.sources.tables import table_path
 
 SEQUENCE = 4096
@@ -88,8 +88,8 @@ def pack_documents(
         for batch in small_batches(batches, 1):
             encoded = library_cache(vocabulary).encode(batch.column(1))
             source, start, ids, total = [], [], [], []
-            for at, tokens in enumerate(encoded):
-                data = tokens.as_py() + end
+            for at, tokens in enumerate(as_list(encoded)):
+                data = tokens + end
                 for first in range(0, len(data), 4 * sequence):
                     source.append(at)
                     start.append(first // 4)

@@ -1,14 +1,15 @@
 """Shared text handling: tokenizing a corpus one distinct piece at a time.
 
-Public tokenizers never merge across the gap between a word and the space that
-follows it. A text can therefore be cut at such gaps, and each distinct piece
-needs encoding only once for a whole stretch of the corpus. This is exact for
+Public tokenizers never merge across the gap between a word and the space or
+line end that follows it. A text can therefore be cut at such gaps, and each
+distinct piece needs encoding only once for a whole stretch of the corpus. This is exact for
 byte-level and word-end vocabularies alike.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from array import array
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 
 #: Where a text may be cut: before a space that follows a non-space.
 _GAP = re.compile(r"(?<=\S)(?= )")
-#: A space after other white space, where a plain split at spaces would be wrong.
-_WIDE = re.compile(r"\s ")
+#: White space before a space or line end, where a plain split would be wrong.
+_WIDE = re.compile(r"\s[ \n]")
 _SECTION = 1 << 22
 _LEADS = frozenset(" abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
@@ -41,12 +42,26 @@ def sections(text: str, size: int = _SECTION) -> Iterator[str]:
     yield text[start:]
 
 
+def as_list(column: pa.Array) -> list:
+    """The values of ``column``, much faster than ``to_pylist`` gives them."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def binary_rows(data: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Rows of the bytes in ``data`` that end at ``ends``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def token_array(ids: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
     """Rows of little-endian unsigned 32-bit ids that end at ``ends``."""
-    offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
-    return pa.BinaryArray.from_buffers(
-        pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
-    )
+    return binary_rows(ids.astype("<u4", copy=False), 4 * ends)
+
+
+def token_ids(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in rows as :func:`token_array` makes them, and how many each has."""
+    sizes = _byte_lengths(column) // 4
+    return np.frombuffer(b"".join(as_list(column)), "<u4"), sizes
 
 
 class PieceCache:
@@ -73,14 +88,14 @@ class PieceCache:
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Ids of every whole text; a null text is empty."""
         rows, heads, lists = [], [], []
-        for at, text in enumerate(texts.to_pylist()):
+        for at, text in enumerate(as_list(texts)):
             for section in sections(text or ""):
                 rows.append(at)
                 if _WIDE.search(section):
                     head, *rest = _GAP.split(section)
-                    lists.append([piece[1:] for piece in rest])
+                    lists.append([f"\n{piece}" if piece.startswith(" \n") else piece[1:] for piece in rest])
                 else:
-                    head, gap, rest = section.partition(" ")
+                    head, gap, rest = section.replace("\n", " \n").partition(" ")
                     lists.append(rest if gap else [])
                 heads.append(head)
         plain = np.array([isinstance(x, str) for x in lists], bool)
@@ -91,8 +106,7 @@ class PieceCache:
         flat = together.flatten().dictionary_encode()
         counts = together.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
 
-        repeated = np.bincount(flat.indices.to_numpy(), minlength=len(flat.dictionary)) > 1
-        known = self._known(flat.dictionary.to_pylist(), repeated) + self._encode(heads)
+        known = self._known(flat.dictionary) + self._encode(heads)
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         tokens = np.frombuffer(b"".join(known), "<u4")
         starts = np.cumsum(lengths) - lengths
@@ -111,22 +125,20 @@ class PieceCache:
         per_text = np.bincount(rows, per_section, len(texts)).astype(np.int64)
         return token_array(ids, np.cumsum(per_text))
 
-    def _known(self, pieces: list[str], repeated: np.ndarray) -> list[bytes]:
-        """Ids of distinct pieces. Only those that repeat within a batch are
-        remembered, since most others never come again."""
+    def _known(self, distinct: pa.StringArray) -> list[bytes]:
+        """Ids of distinct pieces, which come without the space before them."""
         if len(self._pieces) > self._limit:
-            self._pieces.clear()
+            self._pieces = _newer_half(self._pieces)
+        pieces = as_list(distinct)
         out = [*map(self._pieces.get, pieces)]
         fresh = [at for at, ids in enumerate(out) if ids is None]
-        for at, ids in zip(fresh, self._encode([f" {pieces[at]}" for at in fresh])):
-            out[at] = ids
-            if repeated[at]:
-                self._pieces[pieces[at]] = ids
+        for at, ids in zip(fresh, self._encode([_with_gap(pieces[at]) for at in fresh])):
+            out[at] = self._pieces[pieces[at]] = ids
         return out
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         if len(self._words) > self._limit:
-            self._words.clear()
+            self._words = _newer_half(self._words)
         known, split = self._words, self._split_words
         # A piece of letters alone is one word to every tokenizer.
         words = [(p,) if p[1:].isalpha() and p[0] in _LEADS else split(p) for p in pieces]
@@ -135,9 +147,22 @@ class PieceCache:
         return [known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found]) for found in words]
 
 
+def _newer_half(entries: dict[str, bytes]) -> dict[str, bytes]:
+    """The entries that came last, to make room without losing all."""
+    return dict(itertools.islice(entries.items(), len(entries) // 2, None))
+
+
+def _with_gap(piece: str) -> str:
+    """A piece with the space or line end that it was cut at."""
+    if piece.startswith("\n"):
+        return piece[1:] if piece.startswith("\n ") else piece
+    return f" {piece}"
+
+
 #: Where every tokenizer file in use here ends a word inside a piece: before
-#: a full stop, comma or line end after a letter, and after a lone line end.
-_WORD_END = regex.compile(r"(?<=\p{L})(?=[.,\n])|(?<=[^\s]\n)(?=\p{L})")
+#: a full stop, comma or line end after a letter, and after a lone line end. One
+#: letter is no such place: its lower case ends in a dot that joins the sign.
+_WORD_END = regex.compile(r"(?<=\p{L})(?<!\u0130)(?=[.,\n])|(?<=[^\s]\n)(?=\p{L})")
 
 
 def closed_word(piece: str) -> bool:
@@ -147,29 +172,101 @@ def closed_word(piece: str) -> bool:
     return piece[-1:] in (".", ",") and piece[:1] in _LEADS and piece[1:-1].isalpha()
 
 
-def _split_words(piece: str) -> Sequence[str]:
-    return (piece[:-1], piece[-1]) if closed_word(piece) else _WORD_END.split(piece)
+#: Letters whose lower case is one letter too, after a line end or nothing.
+_PLAIN = "^\n?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F\u0400-\u0481\u048A-\u052F]+$"
+#: Signs that vocabularies keep apart from the letters before them. The
+#: apostrophe is not among them, as it joins some endings.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 
+def _byte_letters() -> dict[int, int]:
+    """What byte-level vocabularies write for a byte that is not printable: the
+    characters from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
 
-class LibraryEncoder:
-    """A tokenizer file as the tokenizers library reads it."""
 
-    def __init__(self, path: str):
+class LibraryEncoder(PieceCache):
+    """Encodes texts with a tokenizer file as the tokenizers library reads it.
+
+    The library's whole chain spends most of its time on offsets that nobody
+    needs here. So words of plain letters go to its merge model directly, and
+    only the other pieces through the chain.
+    """
+
+    def __init__(self, path: str, limit: int = 150_000):
+        super().__init__(_WORD_END.split, self._encode_words, limit)
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def __call__(self, words: list[str]) -> list[bytes]:
+        self._merge = self._tokenizer.model.tokenize
+        self._letters = _byte_letters()
+        # Some vocabularies drop white space and case, others keep both.
+        self._folds = self._one("A") == self._one(" a")
+        self._line_end = self._one("\n")
+        self._signs: dict[str, bytes] = {}
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in encoded]
 
+    def _one(self, word: str) -> bytes:
+        return self._encode_words([word])[0]
+
+    def _known(self, distinct: pa.StringArray) -> list[bytes]:
+        """Ids of distinct pieces: those of plain letters, then those of the
+        signs after them. Arrow tells the two apart, and finds the distinct
+        words, so that Python meets each of these once per batch."""
+        words = pc.utf8_rtrim(distinct, _SIGNS)
+        plain = pc.match_substring_regex(words, _PLAIN)
+        signs = as_list(pc.subtract(pc.binary_length(distinct), pc.binary_length(words)))
+        pieces = as_list(distinct)
+        coded = words.filter(plain).dictionary_encode()
+        ids = self._merged(as_list(coded.dictionary))
+        found = iter(as_list(coded.indices))
+        out = [
+            (ids[next(found)] + self._sign_ids(piece[-n:]) if n else ids[next(found)]) if is_plain else None
+            for piece, n, is_plain in zip(pieces, signs, as_list(plain))
+        ]
+        others = [at for at, known in enumerate(out) if known is None]
+        for at, known in zip(others, self._encode([_with_gap(pieces[at]) for at in others])):
+            out[at] = known
+        return out
+
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct plain words, without the space before them."""
+        if len(self._pieces) > 2 * self._limit:
+            self._pieces = _newer_half(self._pieces)
+        known = self._pieces
+        out = [*map(known.get, words)]
+        for at, ids in enumerate(out):
+            if ids is None:
+                out[at] = known[words[at]] = self._merge_word(words[at])
+        return out
+
+    def _merge_word(self, word: str) -> bytes:
+        after_line = word[0] == "\n"
+        text = word[after_line:]
+        text = text.lower() if self._folds else text if after_line else f" {text}"
+        if not (self._folds and text.isascii()):
+            text = text.encode().decode("latin-1").translate(self._letters)
+        ids = array("I", [token.id for token in self._merge(text)]).tobytes()
+        return self._line_end + ids if after_line else ids
+
+    def _sign_ids(self, signs: str) -> bytes:
+        if signs not in self._signs:
+            if len(self._signs) > 10_000:
+                self._signs.clear()
+            self._signs[signs] = self._one(signs)
+        return self._signs[signs]
+
 
 @functools.lru_cache(maxsize=2)
-def library_cache(path: str) -> PieceCache:
-    """This process's cache for a tokenizer file."""
-    return PieceCache(_split_words, LibraryEncoder(path))
+def library_cache(path: str) -> LibraryEncoder:
+    """This process's encoder for a tokenizer file."""
+    return LibraryEncoder(path)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:

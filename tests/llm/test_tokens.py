@@ -37,6 +37,22 @@ def test_pieces_match_whole_texts(path):
     assert library_cache(path).encode(pa.array(TEXTS, pa.string())).to_pylist() == _library(path)[1]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_random_odd_texts_equal_the_library(path):
+    # Made up for the test: words, signs and white space that tokenizers treat specially, in any order.
+    parts = ["a", "The", "ΣΟΦΟΣ", "BAHÇELİ", "İ", "i̇", "é", "e\u0301", "ß", "日本", "\u01c5", "x9", "42", "it's", "'", "’s", "🙂", "_", "\u0345"]
+    gaps = [" ", " ", " ", "  ", "\n", "\n\n", " \n", "\n ", "\t", "\xa0", ".", ",", ". ", ", ", ".\n", "...", "!?", "\"", ") ", "$$$", "-", "", "<|endoftext|>", "\r\n"]
+    rng = np.random.default_rng(12)
+    texts = ["".join(str(rng.choice(parts)) + str(rng.choice(gaps)) for _ in range(rng.integers(1, 30))) for _ in range(4000)]
+    texts += ["BAHÇELİ. Evet", "x " + "%" * 300 + " y" + "%" * 300]
+    tokenizer = Tokenizer.from_file(path)
+    encoded = library_cache(path).encode(pa.array(texts, pa.string())).to_pylist()
+    if path == BYTES:
+        assert bpe.BytePairCodec(path).encode(pa.array(texts, pa.string())).to_pylist() == encoded
+    for text, ids in zip(texts, encoded):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_sections_are_the_text():
     text = "ab  c " * 50
     parts = [*sections(text, 7)]
@@ -74,6 +90,8 @@ def test_token_files_round_trip(spark):
     huffman.write_ids(encoded, f"{path}/files")
     read = huffman.read_ids(spark, f"{path}/files")
     assert read.select("id", "ids").exceptAll(encoded).count() == 0 and read.count() == len(TEXTS) + 1
+    huffman.write_ids(encoded.limit(0), f"{path}/empty")
+    assert huffman.read_ids(spark, f"{path}/empty").count() == 0
     start = 0
     for row in read.orderBy(F.asc_nulls_first("id"), "start").collect():
         assert row.start == start
