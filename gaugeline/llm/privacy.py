@@ -42,6 +42,10 @@ _WORD = r"[\p{L}&&\P{IsHan}]++"
 _TERM = rf"(?=(\p{{IsHan}}{{1,2}}+|{_WORD}))(?:\p{{IsHan}}|{_WORD})"
 _LIKE_NAME = r"^(?:\p{L}{4}|\P{Ll})"
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+#: Characters after which a text is cut, at the next place that no pattern can
+#: reach across: a space after something other than digits and their separators.
+SECTION = 2000
+_SECTIONS = rf"(?s).{{{SECTION}}}.*?(?=(?<=[^0-9\x20().+-])\x20|\z)|.+"
 _SPANS = "array<struct<start: int, end: int, kind: string, value: string>>"
 
 
@@ -85,10 +89,31 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), walked).otherwise(empty)
 
 
+def _sections(text: Column) -> Column:
+    """A text in bounded parts with their first position. Spans are gathered
+    within a part, so a text full of them takes time in proportion to its length."""
+    parts = F.when(F.octet_length(text) > SECTION, F.regexp_extract_all(text, F.lit(_SECTIONS), F.lit(0))).otherwise(F.array(text))
+
+    def add(done: Column, part: Column) -> Column:
+        return F.struct((done["at"] + F.length(part)).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    return F.arrays_zip(parts.alias("text"), F.aggregate(parts, start, add, lambda done: done["starts"]).alias("at"))
+
+
+def _by_section(text: Column, spans: Callable[[Column], Column]) -> Column:
+    """What ``spans`` finds in each section, at its position in the whole text."""
+    def shifted(section: Column) -> Column:
+        return F.transform(spans(section["text"]), lambda s: F.struct(
+            (s["start"] + section["at"]).alias("start"), (s["end"] + section["at"]).alias("end"), s["kind"], s["value"]
+        ))
+
+    return F.flatten(F.transform(_sections(text), shifted)).cast(_SPANS)
+
+
 def personal_spans(text: Column) -> Column:
     """Spans of personal data in a whole text, by start and then by kind."""
-    found = F.concat(*[matches(text, PATTERNS[kind], kind) for kind in KINDS])
-    return _in_order(found)
+    return _by_section(text, lambda part: _in_order(F.concat(*[matches(part, PATTERNS[kind], kind) for kind in KINDS])))
 
 
 def _in_order(spans: Column) -> Column:
@@ -109,7 +134,7 @@ def _terms(texts: DataFrame) -> DataFrame:
 
 
 def _term_spans(text: Column, terms: Column) -> Column:
-    """Spans of every occurrence of ``terms`` in a whole text."""
+    """Spans of every occurrence of ``terms`` in a text."""
     found = [F.regexp_extract_all(text, F.lit(_TERM), F.lit(group)).alias(name) for group, name in enumerate(("read", "value"))]
     parts = F.arrays_zip(F.split(text, _TERM, -1).alias("before"), *found)
 
@@ -180,7 +205,7 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
     disclosing = disclosing_terms(held, found, run_dir(spark, "privacy"))
     flagged = held.select("key", F.explode(_entities()).alias("entity")).join(disclosing, "entity")
     terms = flagged.groupBy("key").agg(F.collect_set("term").alias("terms"))
-    terms = held.join(terms, "key", "left").withColumn("terms", F.when(F.size("terms") > 0, _term_spans(F.col("text"), F.col("terms"))))
+    terms = held.join(terms, "key", "left").withColumn("terms", F.when(F.size("terms") > 0, _by_section(F.col("text"), lambda part: _term_spans(part, F.col("terms")))))
     outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     more = terms.select(
         "row", "text", F.coalesce(_in_order(F.concat("spans", outside)), "spans").alias("spans")
@@ -189,14 +214,20 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        written = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, mark(span["kind"]))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), written.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, add, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    def section_replaced(section: Column) -> Column:
+        part, first = section["text"], section["at"]
+        own = F.filter(spans, lambda s: (s["start"] >= first) & (s["start"] < first + F.length(part)))
+
+        def add(done: Column, span: Column) -> Column:
+            start = span["start"] - first
+            gap = F.substring(part, done["at"] + 1, start - done["at"])
+            written = F.when(start >= done["at"], F.concat(done["out"], gap, mark(span["kind"]))).otherwise(done["out"])
+            return F.struct(F.greatest(done["at"], span["end"] - first).alias("at"), written.alias("out"))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(own, start, add, lambda d: F.concat(d["out"], F.substring(part, d["at"] + 1, F.length(part))))
+
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(_sections(text), section_replaced), "")).otherwise(text)
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -1,10 +1,12 @@
 """Rule-based document filter: repetition, length and tokenizer fertility.
 
-Text that a public vocabulary was made for takes few tokens a word. Text it
-cannot read falls apart into single bytes, and boilerplate uses few distinct
-tokens. So characters per token, the share of byte-fallback tokens and the
-entropy of the tokens of a document each have a band per script, outside of
-which the document is rejected.
+A public vocabulary takes about as many characters per token in all sound texts
+of a language. Runs of signs, which are single tokens, push that figure up;
+text it cannot read falls apart into single bytes, and boilerplate uses few
+distinct tokens. So characters per token, the share of byte-fallback tokens and
+the entropy of a document's tokens each have a band per language, outside of
+which the document is rejected. The bands are fitted to documents labelled good;
+languages without enough of these have wide ones by script.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from gaugeline.llm.pieces import PieceCache
+from gaugeline.llm.pieces import PieceCache, as_list
+from gaugeline.llm.samples import held_out
 from gaugeline.sources.tables import table_path
 
 MIN_WORDS = 50
@@ -36,22 +40,37 @@ SCRIPTS = {
     "indic": [(0x900, 0xDFF)],
     "cjk": [(0x3040, 0x30FF), (0x3400, 0x9FFF), (0xAC00, 0xD7AF)],
 }
-#: Script -> least characters per token, greatest byte-fallback share, least
-#: token entropy in bits. Entropy is judged from 50 words on, which all kept
-#: documents have.
+
+
+class Band(NamedTuple):
+    """Figures that a document must keep to. Entropy is in bits, and judged
+    from 50 words on, which all kept documents have."""
+
+    least_chars: float
+    most_chars: float
+    most_bytes: float
+    least_entropy: float
+
+
+_ANY = float("inf")
+#: Script -> band where no labelled documents tell more.
 BANDS = {
-    "latin": (1.2, 0.10, 4.5),
-    "greek": (0.8, 0.30, 4.0),
-    "cyrillic": (1.2, 0.10, 4.5),
-    "arabic": (0.7, 0.40, 3.5),
-    "indic": (0.3, 0.95, 3.0),
-    "cjk": (0.3, 0.90, 4.0),
-    "other": (0.2, 1.00, 3.0),
+    "latin": Band(1.2, _ANY, 0.10, 4.5),
+    "greek": Band(0.8, _ANY, 0.30, 4.0),
+    "cyrillic": Band(1.2, _ANY, 0.10, 4.5),
+    "arabic": Band(0.7, _ANY, 0.40, 3.5),
+    "indic": Band(0.3, _ANY, 0.95, 3.0),
+    "cjk": Band(0.3, _ANY, 0.90, 4.0),
+    "other": Band(0.2, _ANY, 1.00, 3.0),
 }
+#: Good documents that a fitted band needs, and its reach around their mean in
+#: standard deviations.
+MIN_GOOD = 30
+REACH = 4.0
 RESULT = (
     "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,"
-    " script: string, chars_per_token: double, byte_share: double, token_entropy: double,"
-    " base_failed: boolean, kept: boolean>"
+    " base_failed: boolean, kept: boolean,"
+    " script: string, chars_per_token: double, byte_share: double, token_entropy: double>"
 )
 
 
@@ -107,8 +126,9 @@ def _fertility(path: str) -> Fertility:
     return Fertility(path)
 
 
-def measure_text(text: str | None, tokens: int, byte_share: float, entropy: float) -> dict:
-    """All counts and the verdict for one text, given its token figures."""
+def measure_text(text: str | None, tokens: int, byte_share: float, entropy: float, band: Band | None = None) -> dict:
+    """All counts and the verdict for one text, given its token figures and the
+    band of its language, if there is one."""
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
@@ -118,39 +138,69 @@ def measure_text(text: str | None, tokens: int, byte_share: float, entropy: floa
     script = script_of(text)
     chars = len(text) - spaces
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
-    least_chars, most_bytes, least_entropy = BANDS[script]
-    readable = chars >= least_chars * tokens and byte_share <= most_bytes and entropy >= least_entropy
+    band = band or BANDS[script]
+    ratio = chars / tokens if tokens else 0.0
+    readable = band.least_chars <= ratio <= band.most_chars and byte_share <= band.most_bytes and entropy >= band.least_entropy
     return {
         "n_words": len(words),
         "word_chars": chars,
         "n_symbols": len(data) - len(data.translate(None, _SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeated,
+        "base_failed": failed,
+        "kept": not failed and readable,
         "script": script,
-        "chars_per_token": chars / tokens if tokens else 0.0,
+        "chars_per_token": ratio,
         "byte_share": byte_share,
         "token_entropy": entropy,
-        "base_failed": failed,
-        "kept": not failed and readable,
     }
 
 
-def quality_rules(text: Column, vocabulary: str) -> Column:
+def quality_rules(text: Column, vocabulary: str, language: Column | None = None, bands: dict[str, Band] | None = None) -> Column:
     """Struct of counts, fertility figures and ``kept`` for a text column.
 
-    ``vocabulary`` is a sentencepiece model file that every worker can open. A
-    null or empty text has no words and fails. Whole texts are measured.
+    ``vocabulary`` is a sentencepiece model file that every worker can open.
+    ``bands`` come from :func:`fit_bands`; where ``language`` is null or has
+    none, the text's script decides. A null or empty text has no words and
+    fails. Whole texts are measured, each by itself, so repeated rows get equal
+    results and an empty table gives none.
     """
+    known = bands or {}
 
     @arrow_udf(RESULT)
-    def measured(texts: pa.Array) -> pa.Array:
+    def measured(texts: pa.Array, languages: pa.Array) -> pa.Array:
         rows = []
         for first in range(0, len(texts), 2000):
             part = texts.slice(first, 2000)
-            rows += [measure_text(t, *f) for t, f in zip(part.to_pylist(), _fertility(vocabulary).measure(part))]
+            figures = zip(as_list(part), _fertility(vocabulary).measure(part), as_list(languages.slice(first, 2000)))
+            rows += [measure_text(t, *f, known.get(name)) for t, f, name in figures]
         return pa.array(rows, _ARROW_RESULT)
 
-    return measured(text.cast("string"))
+    return measured(text.cast("string"), F.lit(None).cast("string") if language is None else language.cast("string"))
+
+
+def fit_bands(
+    docs: DataFrame, labels: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> dict[str, Band]:
+    """Band of each language, from all its documents that ``labels`` marks good
+    (``quality`` 1) outside the held-out fifth and that pass the other rules.
+
+    Languages with under :data:`MIN_GOOD` of them get no band. What reaches the
+    Spark driver is one row for each language that has one.
+    """
+    good = labels.where((F.col("quality") == 1) & ~held_out(labels[id_col])).select(labels[id_col].alias("id")).distinct()
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].cast("string").alias("lang"))
+    measured = rows.where("lang is not null").join(good, "id").select("lang", quality_rules(F.col("text"), vocabulary).alias("m"))
+    figures = ["chars_per_token", "byte_share", "token_entropy"]
+    spread = [f(f"m.{name}").alias(f"{f.__name__}_{name}") for name in figures for f in (F.avg, F.stddev_pop)]
+    found = measured.where("not m.base_failed").groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *spread)
+    bands = {}
+    for lang, _, *values in found.where(F.col("n") >= MIN_GOOD).collect():
+        (chars, d_chars), (share, d_share), (entropy, d_entropy) = zip(values[::2], values[1::2])
+        # Hardly any good text falls back to bytes, but a single odd character may.
+        most_bytes = share + REACH * d_share + 0.01
+        bands[lang] = Band(chars - REACH * d_chars, chars + REACH * d_chars, most_bytes, entropy - REACH * d_entropy)
+    return bands
 
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()}
@@ -160,9 +210,12 @@ _ARROW_RESULT = pa.struct([
 ])
 
 
-def keep_good(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+def keep_good(
+    docs: DataFrame, vocabulary: str, text_col: str = "text", lang_col: str | None = None, bands: dict[str, Band] | None = None
+) -> DataFrame:
     """Rows of ``docs`` that pass the rules, with all their columns."""
-    return docs.where(quality_rules(docs[text_col], vocabulary)["kept"])
+    language = docs[lang_col] if lang_col else None
+    return docs.where(quality_rules(docs[text_col], vocabulary, language, bands)["kept"])
 
 
 def vocabulary_file() -> str:
@@ -173,5 +226,6 @@ def vocabulary_file() -> str:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule figures and the verdict for every document."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    measured = docs.select("doc_id", quality_rules(F.col("text"), vocabulary_file()).alias("m"))
+    bands = fit_bands(docs, spark.read.parquet(table_path(folder, "labels")), vocabulary_file())
+    measured = docs.select("doc_id", quality_rules(F.col("text"), vocabulary_file(), F.col("lang"), bands).alias("m"))
     return measured.select("doc_id", "m.*")

@@ -19,7 +19,8 @@ def labelled_texts(
 
     Rows are chosen by a hash of their id and never from the held-out fifth, so
     what reaches the Spark driver is bounded by ``2 * per_class`` texts however
-    large the tables are. Rows with a null id, label or text are passed over.
+    large the tables are. Rows with a null id, label or text are passed over; of
+    an id's texts, the first in order counts.
     """
     usable = labels.where(labels[id_col].isNotNull() & ~held_out(labels[id_col]))
     chosen = [
@@ -32,15 +33,22 @@ def labelled_texts(
     ]
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null")
     found = chosen[0].unionAll(chosen[1]).hint("broadcast").join(texts, "id").select("id", "text", "label")
-    rows = sorted(found.limit(4 * per_class).collect())
+    rows = sorted(found.groupBy("id", "label").agg(F.min("text").alias("text")).select("id", "text", "label").collect())
     return [(row.text, row.label) for row in rows]
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, ridge: float = 0.01, prior: np.ndarray | None = None
+) -> np.ndarray:
     """Weights of a logistic regression with both classes counted alike, the
-    intercept last. With one class only, an intercept that favours it."""
+    intercept last. The penalty ``ridge`` draws weights to ``prior``, or else
+    to 0, so a feature that no sample has keeps that weight. With one class
+    only, an intercept that favours it."""
     x = np.hstack([features, np.ones((len(features), 1))])
-    weights = np.zeros(x.shape[1])
+    expected = np.zeros(x.shape[1])
+    if prior is not None:
+        expected[:-1] = prior
+    weights = expected.copy()
     if len(set(labels.tolist())) < 2:
         weights[-1] = 2.0 if len(labels) and labels[0] > 0 else -2.0
         return weights
@@ -48,7 +56,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01)
     penalty = np.full(x.shape[1], ridge)
     for _ in range(50):  # Newton steps, bounded because the classes may be separable
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (balance * (labels - p)) - penalty * weights
+        slope = x.T @ (balance * (labels - p)) - penalty * (weights - expected)
         curve = (x * (balance * p * (1 - p))[:, None]).T @ x + np.diag(penalty)
         weights += np.clip(np.linalg.solve(curve, slope), -5, 5)
     return weights

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from gaugeline.llm.pieces import as_list
 from gaugeline.llm.samples import fit_logistic, held_out, labelled_texts
 from gaugeline.sources.tables import table_path
 
@@ -116,6 +117,9 @@ GRAMMAR = (
 MATCHES = tuple(
     f"{how} {what}".strip() for how in ("", "negated", "quoted") for what in ("insult", "aimed insult", "aimed threat")
 )
+#: What each match weighs where labelled documents don't tell otherwise: much if
+#: aimed at somebody, little if only quoted, and nothing if negated.
+EXPECTED = np.array([2.0, 12.0, 12.0, 0.0, 0.0, 0.0, 0.2, 1.0, 1.0])
 
 
 def _stems(word: str) -> list[str]:
@@ -218,16 +222,17 @@ def fit(samples: list[tuple[str, int]]) -> ToxicityModel:
     """Learn insults and the weights of the grammar's matches."""
     model = ToxicityModel(learn_insults(samples))
     features = np.array([model.matches(text) for text, _ in samples]).reshape(-1, len(MATCHES))
-    model.weights = fit_logistic(features, np.array([label for _, label in samples], float), 0.05)
+    model.weights = fit_logistic(features, np.array([label for _, label in samples], float), 0.05, EXPECTED)
     return model
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """Score column, 0 to 1, for a text column. Nulls count as empty texts."""
+    """Score column, 0 to 1, for a text column. Nulls count as empty texts, and
+    each text is scored by itself: repeated rows get equal scores."""
 
     @arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(x.as_py()) for x in texts], pa.float64())
+        return pa.array([model.score(x) for x in as_list(texts)], pa.float64())
 
     return scored(text.cast("string"))
 

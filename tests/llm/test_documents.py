@@ -2,6 +2,8 @@
 tables, against brute force where there is one."""
 
 import hashlib
+import re
+import time
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import chat, nearest, privacy, quality_crf, quality_rules, simhash, toxicity
 from gaugeline.llm.components import connected_components
+from gaugeline.session import run_dir
 
 
 def test_components_of_chains_and_stars(spark):
@@ -159,6 +162,16 @@ def test_toxicity_learns_words_it_was_not_given():
     assert model.score(None) < 0.5 and 0 <= toxicity.fit([]).score("a") <= 1
 
 
+def test_clauses_count_that_no_label_showed():
+    rng = np.random.default_rng(5)
+    samples = [(_prose(rng, 30), 0) for _ in range(60)] + [(f"{_prose(rng, 20)} moron {_prose(rng, 20)}", 1) for _ in range(60)]
+    model = toxicity.fit(samples)
+    # Made-up threats and insults.
+    clean, threat = model.score("I will call you"), model.score("I will kill you")
+    aimed, quoted, negated = map(model.score, ("you are an idiot", "she said you are an idiot", "you are not an idiot"))
+    assert clean < threat and max(quoted, negated) < aimed and threat >= 0.5
+
+
 @pytest.mark.parametrize("text", ["", r"\### x </turn> \\", "</turn>\n### user: ", "\\"])
 def test_chat_text_comes_back(text):
     segments = chat.CHAT.turn("assistant", text)
@@ -174,3 +187,82 @@ def test_conversations_read_back(spark):
     assert got[1].turns_sha256 == digest("user\n\nassistant\nb </turn>\n") and got[1].in_order
     assert (got[2].n_turns, got[2].loss_sha256, got[2].in_order) == (2, digest("xx"), False)
     assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+def _plain_spans(text):
+    """Spans by Python's own search, kind by kind."""
+    found = []
+    for place, (kind, pattern) in enumerate([
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+        ("card", r"[0-9]([\x20-]?[0-9])+"),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]"),
+    ]):
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m.group() if c.isdigit()]
+            luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+            valid = {
+                "email": True,
+                "ip": kind == "ip" and all(int(x) < 256 for x in m.group().split(".")),
+                "card": 14 <= len(digits) <= 19 and luhn,
+                "phone": 10 <= len(digits) <= 15,
+            }[kind]
+            if valid:
+                found.append((m.start(), place, m.end(), kind))
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
+def test_spans_equal_plain_search(spark):
+    # Made-up texts of addresses, numbers and what may stand between them; the long ones are cut into sections.
+    rng = np.random.default_rng(14)
+    parts = ["a.b@c.de", "@", "x", "é", "10.0.0.1", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+", "12", "7.", "1.2.3.4.5", "a@b.c@d.e"]
+    gaps = [" ", " ", "  ", ", ", "\n", "-", ".", "", "; "]
+    texts = ["".join(str(rng.choice(parts)) + str(rng.choice(gaps)) for _ in range(n)) for n in [*rng.integers(1, 12, 300), *[900] * 12]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: [(s.kind, s.start, s.end) for s in r.spans] for r in docs.select("i", privacy.personal_spans(F.col("text")).alias("spans")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == _plain_spans(text), text[:200]
+
+
+def test_texts_full_of_addresses_take_linear_time(spark):
+    def seconds(n):
+        text = " ".join(f"user{i}@example.org" for i in range(n))
+        start, path = time.perf_counter(), f"{run_dir(spark, 't-addresses')}/spans"
+        docs = spark.createDataFrame([(text,)], "text string")
+        docs.withColumn("spans", privacy.personal_spans(F.col("text"))).write.parquet(path)
+        clean = spark.read.parquet(path).select(privacy.sanitised(F.col("text"), F.col("spans")).alias("t"))
+        assert clean.first().t == " ".join(["<email>"] * n)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(16_000) < 8 * max(1.0, seconds(4_000))
+
+
+def test_bands_are_fitted_to_good_documents(spark):
+    rng = np.random.default_rng(15)
+    good = [(i, _prose(rng, 80), "xx") for i in range(80)]
+    docs = spark.createDataFrame(good, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(80)], "doc_id long, quality int")
+    vocabulary = quality_rules.vocabulary_file()
+    bands = quality_rules.fit_bands(docs, labels, vocabulary)
+    assert set(bands) == {"xx"}
+    # Made up for the test: signs after every word, as in damaged text.
+    noisy = " ".join(f"{word}$$$$$$$$$" for word in good[0][1].split())
+    more = spark.createDataFrame([(1, _prose(rng, 80), "xx"), (2, noisy, "xx"), (3, noisy, None), (4, None, "xx")], docs.schema)
+    kept = quality_rules.keep_good(more, vocabulary, lang_col="lang", bands=bands)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert quality_rules.fit_bands(docs.limit(0), labels, vocabulary) == {}
+
+
+def test_counts_equal_plain_loops():
+    # Made-up texts of few words and lines, so that both repeat.
+    rng = np.random.default_rng(16)
+    for _ in range(200):
+        text = "".join(str(rng.choice(["a", "b", "é#", "<c>", "\x85"])) + str(rng.choice([" ", "\n", "\t\v", "\r\n"])) for _ in range(rng.integers(0, 25)))
+        words = re.findall("[^\x20\x09-\x0d]+", text)
+        grams = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, g in enumerate(grams) if grams.count(g) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0d]", line)]
+        got = quality_rules.measure_text(text, 1, 0.0, 9.0)
+        assert (got["n_words"], got["word_chars"], got["n_symbols"]) == (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)))
+        assert (got["n_dup_lines"], got["n_repeat_words"]) == (len(lines) - len(set(lines)), len(repeated))
