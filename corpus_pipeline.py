@@ -23,7 +23,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def well_formed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the rules on length, repetition and fertility."""
-    return quality_rules.keep_good(docs, quality_rules.vocabulary_file())
+    labelled = spark.read.parquet(table_path(sf_dir, "documents"))
+    vocabulary = quality_rules.vocabulary_file()
+    bands = quality_rules.fit_bands(labelled, spark.read.parquet(table_path(sf_dir, "labels")), vocabulary)
+    return quality_rules.keep_good(docs, vocabulary, lang_col="lang", bands=bands)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
