@@ -248,7 +248,9 @@ def test_bands_are_fitted_to_good_documents(spark):
     assert set(bands) == {"xx"}
     # Made up for the test: signs after every word, as in damaged text.
     noisy = " ".join(f"{word}$$$$$$$$$" for word in good[0][1].split())
-    more = spark.createDataFrame([(1, _prose(rng, 80), "xx"), (2, noisy, "xx"), (3, noisy, None), (4, None, "xx")], docs.schema)
+    more = spark.createDataFrame([(1, _prose(rng, 80), "xx"), (2, noisy, "xx"), (3, _prose(rng, 80), None), (4, None, "xx")], docs.schema)
+    figures = more.where("doc_id = 2").select(quality_rules.quality_rules(F.col("text"), vocabulary).alias("m")).first().m
+    assert not figures.base_failed and figures.chars_per_token > bands["xx"].most_chars
     kept = quality_rules.keep_good(more, vocabulary, lang_col="lang", bands=bands)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
     assert quality_rules.fit_bands(docs.limit(0), labels, vocabulary) == {}
