@@ -66,7 +66,7 @@ BANDS = {
 #: Good documents that a fitted band needs, and its reach around their mean in
 #: standard deviations.
 MIN_GOOD = 30
-REACH = 4.0
+REACH = 5.0
 RESULT = (
     "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,"
     " base_failed: boolean, kept: boolean,"
@@ -104,7 +104,7 @@ class Fertility:
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         self._size = self._model.vocab_size()
         self._is_byte = np.array([self._model.is_byte(i) for i in range(self._size)])
-        self._cache = PieceCache(str.split, self._encode_words)
+        self._cache = PieceCache(str.split, self._encode_words, limit=50_000)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self._model.encode(words, num_threads=1)]
@@ -170,9 +170,9 @@ def quality_rules(text: Column, vocabulary: str, language: Column | None = None,
     @arrow_udf(RESULT)
     def measured(texts: pa.Array, languages: pa.Array) -> pa.Array:
         rows = []
-        for first in range(0, len(texts), 2000):
-            part = texts.slice(first, 2000)
-            figures = zip(as_list(part), _fertility(vocabulary).measure(part), as_list(languages.slice(first, 2000)))
+        for first in range(0, len(texts), 1000):
+            part = texts.slice(first, 1000)
+            figures = zip(as_list(part), _fertility(vocabulary).measure(part), as_list(languages.slice(first, 1000)))
             rows += [measure_text(t, *f, known.get(name)) for t, f, name in figures]
         return pa.array(rows, _ARROW_RESULT)
 
@@ -192,8 +192,10 @@ def fit_bands(
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].cast("string").alias("lang"))
     measured = rows.where("lang is not null").join(good, "id").select("lang", quality_rules(F.col("text"), vocabulary).alias("m"))
     figures = ["chars_per_token", "byte_share", "token_entropy"]
-    spread = [f(f"m.{name}").alias(f"{f.__name__}_{name}") for name in figures for f in (F.avg, F.stddev_pop)]
-    found = measured.where("not m.base_failed").groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *spread)
+    # No filter here: Spark would measure every text a second time for it.
+    sound = {name: F.when(~F.col("m.base_failed"), F.col(f"m.{name}")) for name in figures}
+    spread = [f(figure).alias(f"{f.__name__}_{name}") for name, figure in sound.items() for f in (F.avg, F.stddev_pop)]
+    found = measured.groupBy("lang").agg(F.count_if(~F.col("m.base_failed")).alias("n"), *spread)
     bands = {}
     for lang, _, *values in found.where(F.col("n") >= MIN_GOOD).collect():
         (chars, d_chars), (share, d_share), (entropy, d_entropy) = zip(values[::2], values[1::2])
