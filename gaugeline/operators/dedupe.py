@@ -8,7 +8,7 @@ never correctness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,38 @@ def rows_against_distinct(df: DataFrame, group: str, cols: list[str]) -> DataFra
         totals["rows"],
         (totals["rows"] - copies["_cand_rows"] + copies["_cand_distinct"]).alias("distinct_rows"),
     )
+
+
+#: How long a delivered payload makes an equal one a repeat.
+REPEAT_SECONDS = 600
+
+
+def mark_repeats(messages: DataFrame, seen: DataFrame | None = None, seconds: int = REPEAT_SECONDS) -> DataFrame:
+    """``(digest, received_at, payload, repeat)``: one row per payload and
+    instant of arrival. It is a repeat if the same payload also arrived at most
+    ``seconds`` before, repeat or not.
+
+    ``seen`` has the arrivals ``(digest, received_at)`` of earlier messages,
+    which also count, and come back as repeats. Payloads and times must not be
+    null. Arrivals are compared within blocks of ``seconds`` and with the end of
+    the block before, so a payload that arrives all the time is never sorted whole.
+    """
+    arrivals = messages.select(F.sha2("payload", 256).alias("digest"), "received_at", "payload", F.lit(False).alias("old"))
+    if seen is not None:
+        none = F.lit(None).cast("binary").alias("payload")
+        arrivals = arrivals.unionByName(seen.select("digest", "received_at", none, F.lit(True).alias("old")))
+    block = F.floor(F.unix_micros("received_at") / F.lit(seconds * 1_000_000)).cast("long")
+    arrivals = (
+        arrivals.groupBy("digest", "received_at")
+        .agg(F.any_value("payload", F.lit(True)).alias("payload"), F.max("old").alias("old"))
+        .withColumn("block", block)
+    )
+    ends = arrivals.groupBy("digest", (F.col("block") + 1).alias("block")).agg(F.max("received_at").alias("end"))
+    within = Window.partitionBy("digest", "block").orderBy("received_at")
+    before = F.coalesce(F.lag("received_at").over(within), "end")
+    recent = F.unix_micros("received_at") - F.unix_micros("before") <= seconds * 1_000_000
+    return (
+        arrivals.join(ends, ["digest", "block"], "left")
+        .withColumn("before", before)
+        .select("digest", "received_at", "payload", (F.col("old") | F.coalesce(recent, F.lit(False))).alias("repeat"))
+    )

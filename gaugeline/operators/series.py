@@ -121,3 +121,36 @@ def trend_forecast(means: DataFrame, ahead_seconds: int = 3600) -> DataFrame:
         F.when(several, F.when(level, F.lit(0.0)).otherwise(F.col("_slope"))).alias("slope_per_hour"),
         F.when(several, line).alias("forecast"),
     )
+
+
+#: Means that differ by less than this share of their size are equal but for rounding.
+ROUNDING = 1e-12
+
+
+def metric_correlations(means: DataFrame) -> DataFrame:
+    """How strongly the metrics of a device move together: for each pair that
+    shares a window, the number of shared windows and Pearson's coefficient over
+    them. It is null for a single window and where either metric stays constant.
+    Means that are not finite are left out.
+
+    Each metric is divided by its greatest mean, so that no square overflows.
+    """
+    size = F.abs("value")
+    finite = means.where(size < float("inf")).select("deviceId", "metric", "window_start", "value")
+    scales = finite.groupBy("deviceId", "metric").agg(F.max(size).alias("scale"))
+    scaled = finite.join(scales, ["deviceId", "metric"]).select(
+        "deviceId", "window_start", "metric", F.when(F.col("scale") > 0, F.col("value") / F.col("scale")).otherwise(0.0).alias("x")
+    )
+    a = scaled.withColumnsRenamed({"metric": "metric_a", "x": "a"})
+    b = scaled.withColumnsRenamed({"metric": "metric_b", "x": "b"})
+    pairs = a.join(b, ["deviceId", "window_start"]).where(F.col("metric_a") < F.col("metric_b"))
+
+    def varies(x: str) -> Column:
+        return F.max(x) - F.min(x) > ROUNDING * F.max(F.abs(x))
+
+    # ``corr`` fails for a constant metric, even where its result is not used.
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return pairs.groupBy("deviceId", "metric_a", "metric_b").agg(
+        F.count(F.lit(1)).alias("windows"), F.when(varies("a") & varies("b"), within).alias("correlation")
+    )

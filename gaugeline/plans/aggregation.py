@@ -100,6 +100,12 @@ def gap_filled_means(spark: SparkSession, folder: str) -> DataFrame:
     return series.fill_gaps(tier1_mean(spark, folder), TIER1)
 
 
+def metric_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each device's metrics move together over 30 s windows, to
+    trace a fault in one metric back to another."""
+    return series.metric_correlations(tier1_mean(spark, folder))
+
+
 def fleet_window_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each metric over all devices per 30 s window, for a dashboard."""
     return fleet.window_summary(tier1_mean(spark, folder), TIER1)

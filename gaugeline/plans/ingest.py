@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.operators import ingest, profiles, salvage, traffic, unpack, windows
+from gaugeline.operators import fields, ingest, profiles, salvage, traffic, unpack, windows
 from gaugeline.session import run_dir
 from gaugeline.sources.kafka import records_to_kafka
 from gaugeline.sources.sinks import append_table, read_or_empty, write_table
@@ -195,3 +195,9 @@ def backlog_restored_means(spark: SparkSession, folder: str) -> DataFrame:
     record, and the others precede it as their timestamps do."""
     readings = unpack_to_tables(read_raw_records(spark, folder), run_dir(spark, "backlog_restored_means"))
     return windows.tier1_means(windows.with_measured_time(readings), time_col="measured")
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON fields and value types that devices send, and since when, to notice
+    a changed format before it stops the aggregator."""
+    return fields.field_profile(spread_over_slots(read_raw_records(spark, folder)))

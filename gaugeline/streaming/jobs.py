@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline import schemas
 from gaugeline.functions.time import utc_date, window_end, window_start
 from gaugeline.functions.validity import is_valid_reading
-from gaugeline.operators import ingest, lateness, unpack, updates, windows
+from gaugeline.operators import dedupe, ingest, lateness, unpack, updates, windows
 from gaugeline.sources.sinks import (
     batch_ids, keep_highest, make_folder, path_exists, read_or_empty, write_batch_by_date, write_batch_once,
 )
@@ -56,6 +56,38 @@ def start_bridge(
     return _start(ingest.bridge_records(messages, topic), checkpoint, trigger, path=raw_log)
 
 
+def start_deduplicated_bridge(
+    messages: DataFrame, out: str, checkpoint: str, trigger: dict, topic: str = ingest.METRICS_TOPIC
+) -> StreamingQuery:
+    """Copy messages on ``topic`` into the raw log ``<out>/raw_log``, leaving out
+    those that the broker delivered again within ten minutes.
+
+    Messages come in the order of their arrival. ``<out>/seen`` holds, for every
+    micro-batch, the last arrival of each payload that can still make a later
+    message a repeat. So neither the split into batches nor a restart changes
+    the log. Messages without a payload or an arrival time are always copied.
+    """
+    raw_log, seen = os.path.join(out, "raw_log"), os.path.join(out, "seen")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        comparable = F.col("payload").isNotNull() & F.col("received_at").isNotNull()
+        earlier = _state_before(batch.sparkSession, seen, batch_id)
+        marked = dedupe.mark_repeats(batch.where(comparable), earlier).persist()
+        try:
+            fresh = marked.where(~F.col("repeat")).withColumn("topic", F.lit(topic))
+            copied = batch.where(~comparable).unionByName(fresh.select("topic", "payload", "received_at"))
+            write_batch_once(ingest.bridge_records(copied, topic), raw_log, batch_id)
+            last = marked.groupBy("digest").agg(F.max("received_at").alias("received_at"))
+            newest = marked.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+            since = newest - dedupe.REPEAT_SECONDS * 1_000_000
+            write_batch_once(last.where(F.unix_micros("received_at") >= since), seen, batch_id)
+        finally:
+            marked.unpersist()
+
+    selected = ingest.select_topic(messages, topic).select("topic", "payload", "received_at")
+    return _start(selected, checkpoint, trigger, foreach_batch=write)
+
+
 def start_unpack(
     records: DataFrame, readings_out: str, quarantine_out: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
@@ -124,7 +156,7 @@ def _publish_on_time(out: str, window_seconds: int, grace_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         b = batch.select("deviceId", "metric", "value", "record_ts", "partition", "offset").persist()
-        seen = _clock_before(spark, clock, batch_id)
+        seen = _state_before(spark, clock, batch_id)
         kept = lateness.drop_late(b, window_seconds=window_seconds, grace_seconds=grace_seconds, clock=seen)
         rows = kept.select(
             "deviceId", "metric", window_start("record_ts", window_seconds).alias("window_start"),
@@ -203,9 +235,9 @@ def start_tier1_from_readings(
     return _start(agg, checkpoint, trigger, foreach_batch=write, mode="update")
 
 
-def _clock_before(spark: SparkSession, clock: str, batch_id: int) -> DataFrame | None:
-    """The clock that the batch before ``batch_id`` left (None for the first)."""
-    path = os.path.join(clock, f"batch_id={batch_id - 1}")
+def _state_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """What the batch before ``batch_id`` left in ``state`` (None for the first)."""
+    path = os.path.join(state, f"batch_id={batch_id - 1}")
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
@@ -245,7 +277,7 @@ def start_tier2(
         spark = batch.sparkSession
         b = batch.select(*schemas.TIER1_UPDATE_COLUMNS, F.struct("deviceId", "metric").alias("partition")).persist()
         try:
-            seen = _clock_before(spark, clock, batch_id) if grace_seconds is not None else None
+            seen = _state_before(spark, clock, batch_id) if grace_seconds is not None else None
             kept = b if grace_seconds is None else on_time(b, seen)
             dated = kept.select(*schemas.TIER1_UPDATE_COLUMNS, utc_date(outer).alias("window_date"))
             days = write_batch_by_date(dated, tier1_log, batch_id, "window_date")

@@ -47,6 +47,16 @@ def bridge_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, raw_log, "key string, payload string, record_ts timestamp")
 
 
+def deduplicated_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The bridge as a stream that copies each message once, although the
+    broker delivers some repeatedly, so that no reading counts twice."""
+    out = run_dir(spark, "deduplicated_ingest_stream")
+    messages = stream_table(spark, folder, "device_messages", schemas.DEVICE_MESSAGE)
+    drain(jobs.start_deduplicated_bridge(messages, out, os.path.join(out, "checkpoint"), DRAIN))
+    raw_log = os.path.join(out, "raw_log")
+    return read_or_empty(spark, raw_log, "key string, payload string, record_ts timestamp").drop("batch_id")
+
+
 def unpack_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records unpacked continuously; rejects quarantined whole."""
     out = run_dir(spark, "unpack_stream")
