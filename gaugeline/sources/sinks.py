@@ -5,7 +5,8 @@
 * :func:`write_batch_once` writes one micro-batch into ``batch_id=<n>`` of a
   log and skips a batch id that is already committed, so replays add nothing.
   Folders appear by rename only once complete.
-* :func:`write_batch_by_date` does the same for a log that is read by date.
+* :func:`write_batch_by_date` does the same for a log that is read by date, and
+  :func:`write_batch_to_logs` for rows that belong to several logs.
 * :func:`merge_current` keeps one current row per key (the highest revision)
   as numbered snapshots ``v=<n>``; merging is order-free and idempotent.
 
@@ -136,6 +137,32 @@ def write_batch_by_date(df: DataFrame, log_path: str, batch_id: int, date_col: s
     return [os.path.join(log_path, name) for name in dates]
 
 
+def write_batch_to_logs(df: DataFrame, logs: dict[str, str], batch_id: int, log_col: str) -> None:
+    """Write micro-batch ``batch_id`` to several logs in a single job, so that
+    rows are neither worked out again nor held in memory for each log.
+
+    ``logs`` maps each value of ``log_col``, which is left out of the files, to
+    a log's path; all have to be in one store. Every log gets its own
+    ``batch_id=<n>`` folder by rename, without rows if none belong there. One
+    that is there already stays as it is.
+    """
+    spark = df.sparkSession
+    targets = {value: os.path.join(path, f"batch_id={int(batch_id)}") for value, path in logs.items()}
+    if all(path_exists(spark, target) for target in targets.values()):
+        return
+    first = next(iter(logs.values()))
+    staging = os.path.join(first, "_staging", f"batch_id={int(batch_id)}-{uuid.uuid4().hex}")
+    rows = df.drop("batch_id")
+    rows.write.partitionBy(log_col).parquet(staging)
+    for value, target in targets.items():
+        staged = os.path.join(staging, f"{log_col}={value}")
+        if not path_exists(spark, staged):
+            _commit(spark.createDataFrame([], rows.drop(log_col).schema), target)
+        elif not path_exists(spark, target):
+            make_folder(spark, os.path.dirname(target))
+            _move(spark, staged, target)
+
+
 _BATCH = re.compile(r"^batch_id=(\d+)$")
 
 

@@ -31,6 +31,7 @@ from gaugeline.functions.validity import is_valid_reading
 from gaugeline.operators import dedupe, ingest, lateness, unpack, updates, windows
 from gaugeline.sources.sinks import (
     batch_ids, keep_highest, make_folder, path_exists, read_or_empty, write_batch_by_date, write_batch_once,
+    write_batch_to_logs,
 )
 from gaugeline.sources.tables import spread_over_slots
 
@@ -92,19 +93,13 @@ def start_unpack(
     records: DataFrame, readings_out: str, quarantine_out: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
     """Unpack raw records into readings; rejected records go whole to the
-    quarantine. Each micro-batch is checked once and written once per batch id."""
+    quarantine. Each micro-batch is checked and written in one pass, once per
+    batch id. Both outputs have to be in one store; they share their columns,
+    and those that only the other one needs are null."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = unpack.check_records(spread_over_slots(batch)).persist()
-        try:
-            write_batch_once(
-                unpack.explode_accepted(checked, ["record_ts", "partition", "offset"]), readings_out, batch_id
-            )
-            write_batch_once(
-                unpack.rejected(checked, ["partition", "offset", "record_ts", "payload"]), quarantine_out, batch_id
-            )
-        finally:
-            checked.unpersist()
+        rows = unpack.split_records(spread_over_slots(batch))
+        write_batch_to_logs(rows, {"readings": readings_out, "quarantine": quarantine_out}, batch_id, "stage")
 
     return _start(records, checkpoint, trigger, foreach_batch=write)
 

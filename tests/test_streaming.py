@@ -75,6 +75,28 @@ def test_unpack_stream_restarts(spark, data_dir):
     assert _same(spark.read.parquet(quarantine).select("partition", "offset"), bad.select("partition", "offset"))
 
 
+def test_unpack_stream_holds_no_batch_in_memory(spark, monkeypatch):
+    # Records made up for the test: all are accepted, so the quarantine stays empty.
+    payload = '[{"deviceId": "d", "metric": "m", "timestamp": "2024-01-01T00:00:00Z", "value": 1.5}]'
+    records = spark.range(20).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("record_ts"),
+        F.lit("d").alias("key"), F.lit(payload).alias("payload"),
+    )
+    out = run_dir(spark, "t-unpack-once")
+    landing, readings, quarantine = (os.path.join(out, name) for name in ("landing", "readings", "quarantine"))
+    records.write.parquet(landing)
+
+    def persist(*_):
+        raise AssertionError("a whole batch was cached")
+
+    monkeypatch.setattr(type(records), "persist", persist)
+    for attempt in ("first", "replayed"):
+        stream = stream_declared(spark, landing, schemas.RAW_RECORD)
+        drain(jobs.start_unpack(stream, readings, quarantine, os.path.join(out, attempt), DRAIN))
+    assert spark.read.parquet(readings).count() == 20
+    assert spark.read.parquet(quarantine).select("partition", "offset", "record_ts", "payload").count() == 0
+
+
 def test_running_means_stream_equals_batch(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     readings = read_readings(spark, folder)
