@@ -256,6 +256,25 @@ def test_bands_are_fitted_to_good_documents(spark):
     assert quality_rules.fit_bands(docs.limit(0), labels, vocabulary) == {}
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fitting_bands_moves_no_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, _prose(np.random.default_rng(17), 80), "xx")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    plans, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: plans.append(_plan(self)) or collect(self))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert quality_rules.fit_bands(docs, labels, quality_rules.vocabulary_file()) == {}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # A plan reads from its end to its start: texts are measured, then joined.
+    assert plans[0].index("SortMergeJoin") < plans[0].index("ArrowEvalPython")
+
+
 def test_counts_equal_plain_loops():
     # Made-up texts of few words and lines, so that both repeat.
     rng = np.random.default_rng(16)
