@@ -152,6 +152,14 @@ def _term_spans(text: Column, terms: Column) -> Column:
     return F.aggregate(parts, start, add, lambda done: done["out"])
 
 
+def _terms_once(texts: DataFrame) -> DataFrame:
+    """``(digest, term, name)`` for each term of each distinct text; ``name``
+    tells whether some spelling looks like one. Copies are dropped before texts
+    are cut into words, which then stay where their text is."""
+    once = texts.select("digest", "text", "spans").dropDuplicates(["digest"])
+    return _terms(once).groupBy("digest", "term").agg(F.max(F.col("word").rlike(_LIKE_NAME)).alias("name"))
+
+
 def disclosing_terms(
     held: DataFrame, texts: DataFrame, path: str, support: int = SUPPORT, disclosure: float = DISCLOSURE
 ) -> DataFrame:
@@ -166,7 +174,7 @@ def disclosing_terms(
     mentions = held.select("digest", F.explode(_entities()).alias("entity")).distinct()
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
     total = texts.agg(F.count_distinct("digest").alias("n_all"))
-    words = _terms(held).groupBy("digest", "term").agg(F.max(F.col("word").rlike(_LIKE_NAME)).alias("name"))
+    words = _terms_once(held)
     pairs = words.join(mentions.join(entities.select("entity"), "entity"), "digest")
     pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.max("name").alias("name"))
     pairs = pairs.where(F.col("name") & (F.col("both") >= support))

@@ -275,6 +275,15 @@ def test_fitting_bands_moves_no_texts(spark, monkeypatch):
     assert plans[0].index("SortMergeJoin") < plans[0].index("ArrowEvalPython")
 
 
+def test_terms_of_private_texts_stay_with_their_text(spark):
+    # Made up for the test: two copies of a text with an address.
+    docs = spark.createDataFrame([("Ann Ann ann a@b.org",), ("Ann Ann ann a@b.org",)], "text string")
+    texts = docs.withColumn("spans", privacy.personal_spans(F.col("text"))).withColumn("digest", F.xxhash64("text"))
+    terms = privacy._terms_once(texts)
+    assert _plan(terms).count("Exchange hashpartitioning") == 1
+    assert [(r.term, r.name) for r in terms.collect()] == [("ann", True)]
+
+
 def test_counts_equal_plain_loops():
     # Made-up texts of few words and lines, so that both repeat.
     rng = np.random.default_rng(16)
