@@ -29,6 +29,9 @@ LANE = 256
 LIMIT = 18
 #: Ids in a file, on average.
 FILE_IDS = 1 << 23
+#: Most words of a large corpus are rare, and merging one again costs far more
+#: than its 150 bytes of memory. A task remembers up to twice as many.
+REMEMBERED_WORDS = 400_000
 _PLACE = ("part", "within")
 
 
@@ -165,8 +168,9 @@ def encode_corpus(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = library_cache(vocabulary, REMEMBERED_WORDS)
         for batch in small_batches(batches, 1):
-            ids = [x + end for x in as_list(library_cache(vocabulary).encode(batch.column(1)))]
+            ids = [x + end for x in as_list(encoder.encode(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return rows.mapInArrow(encode, f"id {kind}, ids binary")

@@ -179,11 +179,14 @@ _PLAIN = "^\n?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F\u0400-
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def _byte_letters() -> dict[int, int]:
-    """What byte-level vocabularies write for a byte that is not printable: the
-    characters from 256 on, in order."""
+def _byte_letters() -> np.ndarray:
+    """What byte-level vocabularies write for each byte: itself if it is
+    printable, else the characters from 256 on, in order."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+    letters = np.arange(256, dtype="<u2")
+    others = [b for b in range(256) if b not in printable]
+    letters[others] = 256 + np.arange(len(others))
+    return letters
 
 
 class LibraryEncoder(PieceCache):
@@ -221,19 +224,17 @@ class LibraryEncoder(PieceCache):
         words, so that Python meets each of these once per batch."""
         words = pc.utf8_rtrim(distinct, _SIGNS)
         plain = pc.match_substring_regex(words, _PLAIN)
-        signs = as_list(pc.subtract(pc.binary_length(distinct), pc.binary_length(words)))
-        pieces = as_list(distinct)
         coded = words.filter(plain).dictionary_encode()
-        ids = self._merged(as_list(coded.dictionary))
-        found = iter(as_list(coded.indices))
-        out = [
-            (ids[next(found)] + self._sign_ids(piece[-n:]) if n else ids[next(found)]) if is_plain else None
-            for piece, n, is_plain in zip(pieces, signs, as_list(plain))
-        ]
-        others = [at for at, known in enumerate(out) if known is None]
-        for at, known in zip(others, self._encode([_with_gap(pieces[at]) for at in others])):
-            out[at] = known
-        return out
+        plain = plain.to_numpy(zero_copy_only=False)
+        out = np.empty(len(distinct), object)
+        out[plain] = np.array(self._merged(as_list(coded.dictionary)), object)[coded.indices.to_numpy()]
+        signs = pc.subtract(pc.binary_length(distinct), pc.binary_length(words)).to_numpy()
+        signed = np.flatnonzero(plain & (signs > 0))
+        ends = zip(as_list(distinct.take(pa.array(signed))), signs[signed].tolist())
+        out[signed] += np.array([self._sign_ids(piece[-n:]) for piece, n in ends], object)
+        others = as_list(distinct.filter(pa.array(~plain)))
+        out[~plain] = np.array(self._encode([*map(_with_gap, others)]), object)
+        return out.tolist()
 
     def _merged(self, words: list[str]) -> list[bytes]:
         """Ids of distinct plain words, without the space before them."""
@@ -241,19 +242,24 @@ class LibraryEncoder(PieceCache):
             self._pieces = _newer_half(self._pieces)
         known = self._pieces
         out = [*map(known.get, words)]
-        for at, ids in enumerate(out):
-            if ids is None:
-                out[at] = known[words[at]] = self._merge_word(words[at])
+        fresh = [at for at, ids in enumerate(out) if ids is None]
+        for at, ids in zip(fresh, self._merge_words([words[at] for at in fresh])):
+            out[at] = known[words[at]] = ids
         return out
 
-    def _merge_word(self, word: str) -> bytes:
-        after_line = word[0] == "\n"
-        text = word[after_line:]
-        text = text.lower() if self._folds else text if after_line else f" {text}"
-        if not (self._folds and text.isascii()):
-            text = text.encode().decode("latin-1").translate(self._letters)
-        ids = array("I", [token.id for token in self._merge(text)]).tobytes()
-        return self._line_end + ids if after_line else ids
+    def _merge_words(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words from the merge model, which gets all of them
+        spelled in the vocabulary's letters for bytes at once."""
+        if not words:
+            return []
+        after_line = [word[0] == "\n" for word in words]
+        gap = "" if self._folds else " "
+        text = "\n".join([word[1:] if after else gap + word for word, after in zip(words, after_line)])
+        data = np.frombuffer((text.lower() if self._folds else text).encode(), np.uint8)
+        spelled = self._letters[data].tobytes().decode("utf-16-le").split(chr(self._letters[ord("\n")]))
+        merge, line_end = self._merge, self._line_end
+        ids = [array("I", [token.id for token in merge(word)]).tobytes() for word in spelled]
+        return [line_end + x if after else x for x, after in zip(ids, after_line)]
 
     def _sign_ids(self, signs: str) -> bytes:
         if signs not in self._signs:
@@ -264,9 +270,10 @@ class LibraryEncoder(PieceCache):
 
 
 @functools.lru_cache(maxsize=2)
-def library_cache(path: str) -> LibraryEncoder:
-    """This process's encoder for a tokenizer file."""
-    return LibraryEncoder(path)
+def library_cache(path: str, limit: int = 150_000) -> LibraryEncoder:
+    """This process's encoder for a tokenizer file, which remembers up to twice
+    ``limit`` words."""
+    return LibraryEncoder(path, limit)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeline.llm import bpe, huffman, packing
-from gaugeline.llm.pieces import library_cache, sections
+from gaugeline.llm.pieces import LibraryEncoder, library_cache, sections
 from gaugeline.session import run_dir
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -53,6 +53,19 @@ def test_random_odd_texts_equal_the_library(path):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_token_files_merge_rare_words_once():
+    # Made up for the test: 450,000 different words of letters.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in letters][:450_000]
+    texts = [pa.array([" " + " ".join(words[at : at + 90_000])], pa.string()) for at in range(0, len(words), 90_000)]
+    encoder = LibraryEncoder(BYTES, huffman.REMEMBERED_WORDS)
+    first = [encoder.encode(text).to_pylist() for text in texts]
+    merge, again = encoder._merge, []
+    encoder._merge = lambda word: again.append(word) or merge(word)
+    assert [encoder.encode(text).to_pylist() for text in texts] == first
+    assert not again
+
+
 def test_sections_are_the_text():
     text = "ab  c " * 50
     parts = [*sections(text, 7)]
